@@ -1,0 +1,22 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest catalog (stations, zones, model vocabularies) that is shipped whole to every task.
+CATALOG_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = CATALOG_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only when it provably has at most ``max_rows`` rows.
+
+    The bound is checked with a bounded count (``limit(max_rows + 1)``), so the check itself
+    never scans more than ``max_rows + 1`` rows. Beyond the bound the plain DataFrame is
+    returned and Spark's size-based planning (sort-merge or shuffled hash join, with adaptive
+    re-planning) decides.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
