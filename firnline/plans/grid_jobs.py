@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from firnline.operators import align as A
 from firnline.operators import grid as G
 from firnline.operators import profile as P
 from firnline.operators.correlate import correlation_matrix
@@ -290,3 +291,28 @@ SELECT region, metric, ts, 10 AS n,
                         ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS rolling_mean
 FROM sliced"""
 
+
+
+# --- one station ----------------------------------------------------------------------------------
+
+DEFAULT_STATION = "00007350"
+
+
+def station_align(spark: SparkSession, folder: str, station: str = DEFAULT_STATION) -> DataFrame:
+    """The station's metric series side by side on its timestamps, columns sorted by name."""
+    return A.station_align(C.readings(spark, folder), station)[0]
+
+
+def melt_metrics(spark: SparkSession, folder: str, station: str = DEFAULT_STATION) -> DataFrame:
+    """The aligned station table back in long form, missing values kept."""
+    aligned, metrics = A.station_align(C.readings(spark, folder), station)
+    return A.melt_metrics(aligned, metrics)
+
+
+MELT_METRICS_SQL = "WITH " + C.READINGS_CTE + """,
+st_rows AS (SELECT ts, metric, value FROM readings WHERE station_id = '00007350'),
+times AS (SELECT DISTINCT ts FROM st_rows),
+names AS (SELECT DISTINCT metric FROM st_rows)
+SELECT '00007350' AS station_id, t.ts, n.metric, r.value
+FROM times t CROSS JOIN names n
+LEFT JOIN st_rows r ON r.ts = t.ts AND r.metric = n.metric"""

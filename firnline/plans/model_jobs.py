@@ -342,7 +342,7 @@ def fit_mlp(spark: SparkSession, folder: str) -> DataFrame:
     fits = M.fit_per_region(fit_rows, names, M.mlp((5, 10), len(names)),
                             scratch_path(spark, "models-mlp"))
     history = [(f.region, i + 1, float(v)) for f in fits if f.model is not None
-               for i, v in enumerate(f.model.summary.objectiveHistory)]
+               for i, v in enumerate(f.model.summary().objectiveHistory)]
     losses = spark.createDataFrame(history, "region string, iteration int, loss double")
     store.write_table(losses, scratch_path(spark, "mlp-loss"))
     preds = M.predict_per_region(rows, names, fits, "test")
