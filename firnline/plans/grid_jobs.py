@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from firnline.functions.grid import slot_in_day
 from firnline.operators import align as A
 from firnline.operators import grid as G
 from firnline.operators import profile as P
@@ -244,24 +245,31 @@ FROM pairs p LEFT JOIN stats s USING (region, metric_a, metric_b)"""
 def cumulative_sum(spark: SparkSession, folder: str) -> DataFrame:
     """Running total per series in time order; null slots keep a null total.
 
-    A two-level prefix sum: daily totals are accumulated over days (one short series per
-    metric), joined back at day granularity, and the within-day running sum is a window over
-    (region, metric, day) on rows already partitioned that way, so no window ever holds a
-    whole series.
+    The total only changes at observed slots, so it is computed on the sparse observed values:
+    daily totals are accumulated over days (one short series per metric), the running sum
+    within a day is a window over that day's few observations, and the result is attached to
+    the day calendar as a slot -> (value, total) map before the slots are generated. No window
+    ever runs over the dense grid or holds a whole series.
     """
     grid = C.grid(spark, folder)
-    day_table = grid.day_slots()
-    day_total = F.aggregate(F.coalesce(F.map_values("slot_values"), F.array().cast("array<double>")),
-                            F.lit(0.0), lambda acc, v: acc + F.coalesce(v, F.lit(0.0)))
-    before = Window.partitionBy("region", "metric").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    day_table = (day_table.withColumn("day_total", day_total)
-                 .withColumn("carried", F.coalesce(F.sum("day_total").over(before), F.lit(0.0))))
-    slots = grid.explode_slots(day_table, keep=("day", "carried"))
-    within = Window.partitionBy("region", "metric", "day").orderBy("ts") \
+    obs = (grid.observed()
+           .select("region", "metric", F.to_date("ts").alias("day"),
+                   slot_in_day(F.col("ts")).alias("slot"), "value"))
+    day_totals = obs.groupBy("region", "metric", "day").agg(F.sum("value").alias("day_total"))
+    before = Window.partitionBy("region", "metric").orderBy("day") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    carried = day_totals.withColumn("carried", F.coalesce(F.sum("day_total").over(before), F.lit(0.0)))
+    within = Window.partitionBy("region", "metric", "day").orderBy("slot") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = F.col("carried") + F.sum(F.coalesce("value", F.lit(0.0))).over(within)
+    totals = (obs.join(carried.select("region", "metric", "day", "carried"), ["region", "metric", "day"])
+              .withColumn("total", F.col("carried") + F.sum("value").over(within))
+              .groupBy("region", "metric", "day")
+              .agg(F.map_from_entries(F.collect_list(F.struct("slot", "total"))).alias("slot_totals")))
+    days = grid.day_slots().join(totals, ["region", "metric", "day"], "left")
+    slots = grid.explode_slots(days, keep=("day", "slot_totals"))
+    cum = F.try_element_at("slot_totals", slot_in_day(F.col("ts")))
     return slots.select("region", "metric", "ts", "value",
-                        F.when(F.col("value").isNotNull(), running).alias("cum_sum"))
+                        F.when(F.col("value").isNotNull(), cum).alias("cum_sum"))
 
 
 CUMULATIVE_SUM_SQL = "WITH " + C.GRID_CTE + """

@@ -36,17 +36,28 @@ def imputed_means(spark: SparkSession, folder: str, metrics: Sequence[str] = MOD
     return X.knn_impute(X.daily_means(C.grid(spark, folder), metrics))
 
 
+_DESIGNS: dict[tuple, DataFrame] = {}
+
+
 def design(spark: SparkSession, folder: str, metrics: Sequence[str] = MODELLED_METRICS,
            min_lag: int = MIN_LAG, max_lag: int = MAX_LAG, include_label_lags: bool = False,
            fit_on: str = "split", materialize: bool = True) -> DataFrame:
     """The lag_features design; materialised in the shared checkpoint folder by default, since
-    model jobs read it many times."""
+    model jobs read it many times. Within one application the materialised design of a folder
+    and parameter set is built once and reused by every later job."""
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"), tuple(metrics), min_lag, max_lag,
+           include_label_lags, fit_on)
+    if key in _DESIGNS:
+        return _DESIGNS[key]
     means = X.daily_means(C.grid(spark, folder), metrics)
     scaled = X.standardize(X.knn_impute(means), fit_on)
     days = means.select("region", "split", "day").distinct()
     table = X.design_table(scaled, days, C.labels(spark, folder), metrics, min_lag, max_lag,
                            include_label_lags)
-    return cut_lineage(table) if materialize else table
+    if not materialize:
+        return table
+    _DESIGNS[key] = cut_lineage(table)
+    return _DESIGNS[key]
 
 
 def lag_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # partitioned writes keep one open file per partition value instead of sorting every task
+    "spark.sql.maxConcurrentOutputFileWriters": "64",
     "spark.ui.enabled": "false",
 }
 
