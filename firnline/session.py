@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -23,9 +24,24 @@ DEFAULT_CONF = {
 }
 
 
+def _export_package_path() -> None:
+    """Let local Python workers import this package whatever the working directory.
+
+    Local workers inherit the environment of the JVM, which inherits it from this process, so
+    the folder holding the package is put on ``PYTHONPATH`` before the JVM starts. A cluster
+    ships the package to its executors instead (``--py-files`` or an installed wheel).
+    """
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    paths = [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        os.environ["PYTHONPATH"] = os.pathsep.join([root, *paths])
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "firnline", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
+    if master.startswith("local"):
+        _export_package_path()
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
