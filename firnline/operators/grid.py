@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firnline.functions.grid import GRID_END, GRID_START, SLOTS_PER_DAY, slot_in_day, ts_lit
+from firnline.functions.grid import GRID_END, GRID_START, SLOTS_PER_DAY, slot_in_day, slot_ts, ts_lit
 from firnline.functions.joins import broadcast_if_small
 from firnline.sources.tables import station_regions
 
@@ -78,23 +78,19 @@ class Grid:
 
         Day rows are spread over ``partitions`` tasks by (region, metric, day) first, so the
         144-fold expansion runs in parallel and later per-day windows need no further shuffle.
-        Each day builds its timestamp sequence and its 144 values once, as two arrays that are
-        zipped and exploded; no per-slot expression remains.
+        Every day row explodes the same constant list of slot numbers; the slot's timestamp is
+        arithmetic on the day and its value a lookup in the day's (usually absent) reading map,
+        so the expansion stays inside generated code with no per-day arrays or lambdas.
         """
         spark = day_table.sparkSession
         n = partitions or spark.sparkContext.defaultParallelism
         spread = day_table.repartition(n, "region", "metric", "day")
-        midnight = F.col("day").cast("timestamp_ntz")
-        times = F.sequence(midnight, F.timestamp_add("MINUTE", F.lit((SLOTS_PER_DAY - 1) * 10), midnight),
-                           F.expr("INTERVAL 10 MINUTES"))
-        values = F.when(F.col("slot_values").isNull(),
-                        F.array_repeat(F.lit(None).cast("double"), SLOTS_PER_DAY)) \
-            .otherwise(F.transform(F.sequence(F.lit(0), F.lit(SLOTS_PER_DAY - 1)),
-                                   lambda i: F.try_element_at("slot_values", i)))
-        cells = F.explode(F.arrays_zip(times.alias("ts"), values.alias("value"))).alias("c")
-        exploded = spread.select("region", "metric", "station_id", *keep, cells)
-        rows = exploded.select("region", "metric", F.col("c.ts").alias("ts"), "station_id",
-                               F.col("c.value").alias("value"), *keep)
+        slots = F.explode(F.array(*[F.lit(i) for i in range(SLOTS_PER_DAY)])).alias("slot")
+        exploded = spread.select("region", "metric", "station_id", "day", "slot_values", *keep, slots)
+        rows = exploded.select("region", "metric", slot_ts(F.col("day"), F.col("slot")).alias("ts"),
+                               "station_id",
+                               F.try_element_at("slot_values", F.col("slot")).cast("double").alias("value"),
+                               *keep)
         if self.start.time() != dt.time(0, 0) or self.end.time() != dt.time(23, 50):
             rows = rows.where(F.col("ts").between(ts_lit(self.start), ts_lit(self.end)))
         return rows

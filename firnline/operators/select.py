@@ -6,6 +6,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from firnline.operators import models as M
 from firnline.operators.features import features_array
 
 ELIMINATORS = ("forest", "logistic")
+RFE_THREADS = 8
 
 
 def _weakest(model, kind: str, n_features: int) -> int:
@@ -32,13 +34,18 @@ def _eliminate(train: DataFrame, names: list[str], labels: list[int], kind: str,
     remaining = list(names)
     dropped: list[str] = []
     idx = F.array_position(F.array(*[F.lit(v) for v in labels]), F.col("label")) - 1
-    base = train.withColumn("label_idx", idx.cast("double"))
-    n_rows = base.count()
-    build = M.random_forest(100, 4) if kind == "forest" else M.logistic(1.0)
-    while len(remaining) > top_n:
-        data = base.select("label_idx", array_to_vector(features_array(remaining)).alias("features"))
-        model = build(n_rows, len(labels)).fit(data)
-        dropped.append(remaining.pop(_weakest(model, kind, len(remaining))))
+    # one region's training days (bounded by the calendar) are refitted once per eliminated
+    # feature, so they are kept in executor memory for the loop instead of re-read each time
+    base = train.withColumn("label_idx", idx.cast("double")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n_rows = base.count()
+        build = M.random_forest(100, 4) if kind == "forest" else M.logistic(1.0)
+        while len(remaining) > top_n:
+            data = base.select("label_idx", array_to_vector(features_array(remaining)).alias("features"))
+            model = build(n_rows, len(labels)).fit(data)
+            dropped.append(remaining.pop(_weakest(model, kind, len(remaining))))
+    finally:
+        base.unpersist()
     ranks = [(name, 1) for name in remaining]
     ranks += [(name, len(dropped) - i + 1) for i, name in enumerate(dropped)]
     return ranks
@@ -63,7 +70,9 @@ def rfe_ranking(train: DataFrame, feature_cols: Sequence[str], top_n: int = 10,
             return [(region, kind, n, 1 if i < top_n else i - top_n + 2) for i, n in enumerate(names)]
         return [(region, kind, name, rank) for name, rank in _eliminate(rows, names, labels, kind, top_n)]
 
-    with ThreadPoolExecutor(max_workers=M.REGION_THREADS) as pool:
+    # every (region, model) sequence is independent; they run side by side, each refit a small
+    # Spark job, so the sequences rather than the fits set the wall time
+    with ThreadPoolExecutor(max_workers=max(1, min(len(jobs), RFE_THREADS))) as pool:
         results = [row for part in pool.map(run, sorted(jobs)) for row in part]
     return spark.createDataFrame(results, "region string, model string, feature string, rank int")
 

@@ -20,7 +20,17 @@ def _try_read(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                mode: str = "overwrite") -> None:
+                mode: str = "overwrite", balanced: bool = False) -> None:
+    """Write ``df`` as Parquet at ``path``, optionally partitioned.
+
+    With ``balanced`` the rows are first rebalanced by the partition columns, so that each
+    partition value is written by few tasks: adaptive execution merges small partition values
+    into one task and splits a large (skewed) one over several. Tables with many small
+    partition values (readings by delivery and month) then get a few files per partition
+    instead of one per task and partition value.
+    """
+    if balanced and partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -43,13 +53,13 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, partition_by: Seq
     """
     stored = _try_read(spark, path)
     if stored is None:
-        write_table(resolve(updates), path, partition_by)
+        write_table(resolve(updates), path, partition_by, balanced=True)
         return
     touched = updates.select(*partition_by).distinct()
     affected = stored.join(broadcast_if_small(touched), list(partition_by), "left_semi")
     merged = resolve(affected.unionByName(updates.select(*stored.columns)))
     staging = scratch_path(spark, "upsert-staging")
-    write_table(merged, staging, partition_by)
+    write_table(merged, staging, partition_by, balanced=True)
     (spark.read.parquet(staging).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
