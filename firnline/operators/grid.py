@@ -76,15 +76,19 @@ class Grid:
                       keep: tuple[str, ...] = ()) -> DataFrame:
         """Generate the slots of each day row of ``day_table`` (a :meth:`day_slots` result).
 
-        Day rows are spread over ``partitions`` tasks by (region, metric, day) first, so the
-        144-fold expansion runs in parallel and later per-day windows need no further shuffle.
+        Day rows are spread over ``partitions`` tasks (default: the cluster's parallelism) first,
+        so the 144-fold expansion runs on every core. The day table is small next to its
+        expansion, so left to itself adaptive execution would merge it into a few partitions,
+        and a plain ``repartition`` on (region, metric, day) would be dropped as redundant after
+        the calendar join on the same keys; spreading by a hash of the keys into a fixed count
+        keeps the exchange and its size.
         Every day row explodes the same constant list of slot numbers; the slot's timestamp is
         arithmetic on the day and its value a lookup in the day's (usually absent) reading map,
         so the expansion stays inside generated code with no per-day arrays or lambdas.
         """
         spark = day_table.sparkSession
         n = partitions or spark.sparkContext.defaultParallelism
-        spread = day_table.repartition(n, "region", "metric", "day")
+        spread = day_table.repartition(n, F.xxhash64("region", "metric", "day"))
         slots = F.explode(F.array(*[F.lit(i) for i in range(SLOTS_PER_DAY)])).alias("slot")
         exploded = spread.select("region", "metric", "station_id", "day", "slot_values", *keep, slots)
         rows = exploded.select("region", "metric", slot_ts(F.col("day"), F.col("slot")).alias("ts"),
