@@ -78,10 +78,10 @@ class Grid:
 
         Day rows are spread over ``partitions`` tasks (default: the cluster's parallelism) first,
         so the 144-fold expansion runs on every core. The day table is small next to its
-        expansion, so left to itself adaptive execution would merge it into a few partitions,
-        and a plain ``repartition`` on (region, metric, day) would be dropped as redundant after
-        the calendar join on the same keys; spreading by a hash of the keys into a fixed count
-        keeps the exchange and its size.
+        expansion, so adaptive execution may leave it in a few partitions, and a plain
+        ``repartition`` on (region, metric, day) is dropped as redundant after a sort-merge
+        calendar join on the same keys; spreading by a hash of the keys into a fixed count keeps
+        the exchange and its size.
         Every day row explodes the same constant list of slot numbers; the slot's timestamp is
         arithmetic on the day and its value a lookup in the day's (usually absent) reading map,
         so the expansion stays inside generated code with no per-day arrays or lambdas.
