@@ -18,8 +18,10 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    # partitioned writes keep one open file per partition value instead of sorting every task
-    "spark.sql.maxConcurrentOutputFileWriters": "64",
+    # a partitioned write keeps up to eight files open per task instead of sorting its rows;
+    # beyond eight partition values the task sorts the rest (spillable), so a task's buffered
+    # Parquet row groups stay bounded
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     "spark.ui.enabled": "false",
 }
 
