@@ -5,15 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firnline.session import scratch_path
-
-
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared scratch folder and read back: short lineage, known size."""
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+from firnline.llm.scratch import stored
 
 
 def _signature(links: DataFrame) -> tuple:
@@ -29,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     of edges never grows and a step is one aggregation and one join, so no task holds a
     component.
     """
-    links = _stored(edges.where("u <> v").select(F.greatest("u", "v").alias("u"),
+    links = stored(edges.where("u <> v").select(F.greatest("u", "v").alias("u"),
                                                  F.least("u", "v").alias("v")).distinct(), "links")
     before, now = None, _signature(links)
     while now != before:
@@ -40,6 +32,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = (large.join(least, "u").where("v <> m").select("v", "m")
                  .union(least).toDF("u", "v").distinct())
-        links = _stored(small, "links")
+        links = stored(small, "links")
         before, now = now, _signature(links)
     return links.union(links.select("v", "v").distinct()).toDF("node", "component")

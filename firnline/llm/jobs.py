@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firnline.llm import byte_pairs, decontaminate, quality_rules, secret_scan, simhash
+from firnline.llm import (byte_pairs, decontaminate, domain_score, quality_rules, secret_scan, shards, simhash,
+                          site_style, toxicity)
 from firnline.sources.tables import read_table
 
 
@@ -62,3 +63,40 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def token_digests(spark: SparkSession, folder: str, ranks_path: str | None = None) -> DataFrame:
     """Token count and digests of the encoded and decoded text of every document."""
     return byte_pairs.round_trip(read_table(spark, folder, "documents"), ranks_path or default_ranks())
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document.
+
+    A quarter of the documents, by a checksum of the id, is held out: its labels are never read.
+    Another quarter sets the cut, and the rest fits the models.
+    """
+    fold = lambda key: F.crc32(F.col(key).cast("string").cast("binary")) % 4
+    docs = read_table(spark, folder, "documents")
+    labels = read_table(spark, folder, "labels").where(fold("doc_id") != 2)
+    scorer = toxicity.fit(toxicity.labelled_sample(docs, labels, "toxic"), calibrate=fold("key") == 3)
+    return toxicity.score(docs, scorer).select(
+        "doc_id", (fold("doc_id") == 2).alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= toxicity.CUT).cast("int").alias("predicted"))
+
+
+def document_shards(spark: SparkSession, folder: str, n: int = 8) -> DataFrame:
+    """Shard and slot of every document, with nearly the same number of bytes in each shard."""
+    placed = shards.assign_shards(read_table(spark, folder, "documents"), n)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    found = site_style.extract(read_table(spark, folder, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def quality_likeness(spark: SparkSession, folder: str) -> DataFrame:
+    """How much every document reads like those labelled as good, against the whole corpus."""
+    good = (read_table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct()
+            .withColumn("good", F.lit(True)))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    models = domain_score.fit(docs.join(good, "doc_id", "left"), F.col("good"))
+    return domain_score.score(docs, models).select("doc_id", "domain.*")

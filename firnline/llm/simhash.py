@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firnline.llm.graph import connected_components
+from firnline.llm.scratch import stored
 from firnline.llm.texts import lower_ascii, per_text
-from firnline.session import scratch_path
 
 BITS = 64
 HASH_SEED = 42
@@ -102,11 +102,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, text: st
     share fingerprint 0. Exact copies share one fingerprint, so only distinct fingerprints are
     compared.
     """
-    spark = docs.sparkSession
     mark = per_text("bits long", lambda: lambda t: (fingerprint(t, shingle),))
-    path = scratch_path(spark, "fingerprints")
-    docs.select(F.col(key).alias("id"), mark(F.col(text)).alias("f")).select("id", "f.bits").write.parquet(path)
-    marked = spark.read.parquet(path)
+    marked = stored(docs.select(F.col(key).alias("id"), mark(F.col(text)).alias("f"))
+                    .select("id", "f.bits"), "fingerprints")
     first = marked.groupBy("bits").agg(F.min("id").alias("first"))
     parts = connected_components(links(first.select("bits"), radius))
     named = first.join(parts.withColumnRenamed("node", "bits"), "bits", "left")
