@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from firnline.llm.ngrams import numbered, pair_counts, pairs_of, word_counts
 from firnline.llm.texts import per_text, plain_words
-from firnline.llm.scratch import stored
+from firnline.llm.scratch import sample_rows, stored
 
 # A word (a pair) is modelled by itself if it makes up this share of the corpus. At most
 # 1 / share words or pairs can do so, which bounds the models whatever the corpus size.
@@ -22,6 +22,9 @@ PAIR_SHARE = 2e-6
 
 DISCOUNT = 0.75
 
+# Documents that the target model is made from; their ids go to every task.
+TARGET_ROWS = 20_000
+
 
 class Models:
     """Target and corpus word-pair models with absolute discounting over one vocabulary.
@@ -60,6 +63,16 @@ class Models:
         return len(words), target, corpus
 
 
+def mark_targets(docs: DataFrame, targets: DataFrame, key: str = "doc_id", to: str = "target") -> DataFrame:
+    """``docs`` with a flag ``to`` on the rows whose key is in ``targets``.
+
+    Of more than :data:`TARGET_ROWS` keys about as many are taken, by a hash. The corpus model
+    always counts every document.
+    """
+    chosen = sample_rows(targets.select(key).distinct(), key, TARGET_ROWS).withColumn(to, F.lit(True))
+    return docs.join(F.broadcast(chosen), key, "left")
+
+
 def fit(docs: DataFrame, target: Column, text: str = "text") -> Models:
     """Count all of ``docs``; rows where ``target`` holds (not null) are the target collection."""
     words = stored(word_counts(docs, target, text), "words")

@@ -95,8 +95,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_likeness(spark: SparkSession, folder: str) -> DataFrame:
     """How much every document reads like those labelled as good, against the whole corpus."""
-    good = (read_table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct()
-            .withColumn("good", F.lit(True)))
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    models = domain_score.fit(docs.join(good, "doc_id", "left"), F.col("good"))
+    good = read_table(spark, folder, "labels").where("quality = 1")
+    models = domain_score.fit(domain_score.mark_targets(docs, good), F.col("target"))
     return domain_score.score(docs, models).select("doc_id", "domain.*")

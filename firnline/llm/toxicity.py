@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firnline.llm.scratch import stored
+from firnline.llm.scratch import sample_rows, stored
 from firnline.llm.texts import per_text, plain_words
 
 DISCOUNT = 0.75
@@ -111,8 +111,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, key: str = "
     """
     known = labels.where(F.col(label).isNotNull()).groupBy(F.col(key).alias("key")).agg(
         (F.max(label) > 0).alias("toxic"))
-    share = min(1.0, SAMPLE_ROWS / max(known.count(), 1))
-    chosen = known.where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = sample_rows(known, "key", SAMPLE_ROWS)
     texts = docs.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("text"))
     return stored(texts.join(F.broadcast(chosen), "key"), "labelled")
 
