@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,17 @@ def station_metrics(readings: DataFrame, station_id: str) -> list[str]:
                   .select("metric").distinct().collect())
 
 
+def column_names(metrics: Sequence[str]) -> list[str]:
+    """Names that stay distinct when case is ignored."""
+    seen: Counter[str] = Counter()
+    names = []
+    for metric in metrics:
+        seen[metric.lower()] += 1
+        n = seen[metric.lower()]
+        names.append(metric if n == 1 else f"{metric}~{n}")
+    return names
+
+
 def station_align(readings: DataFrame, station_id: str, anchor_metric: str | None = None
                   ) -> tuple[DataFrame, list[str]]:
     """``(station_id, ts, <metric>…)`` with one column per metric, sorted by name, on every
@@ -21,7 +33,8 @@ def station_align(readings: DataFrame, station_id: str, anchor_metric: str | Non
 
     Rows are grouped by timestamp, which spreads even a station holding a large share of all
     readings over every task. Names that differ only by case (``LT``, ``Lt``) are distinct
-    columns; the pivot output is named by position before the real names are applied.
+    metrics, but Spark would take their columns for one: the second gets the suffix ``~2``, and so
+    on. The metric of each column is returned beside the table.
     """
     rows = readings.where(F.col("station_id") == station_id).select("ts", "metric", "value")
     metrics = station_metrics(readings, station_id)
@@ -32,7 +45,7 @@ def station_align(readings: DataFrame, station_id: str, anchor_metric: str | Non
         wide = wide.join(anchor, "ts", "left_semi")
     aligned = wide.select(F.lit(station_id).alias("station_id"), "ts",
                           *[F.col(f"m{i}") for i in range(len(metrics))])
-    return aligned.toDF("station_id", "ts", *metrics), metrics
+    return aligned.toDF("station_id", "ts", *column_names(metrics)), metrics
 
 
 def melt_metrics(aligned: DataFrame, metrics: Sequence[str]) -> DataFrame:

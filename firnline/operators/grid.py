@@ -20,16 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firnline.functions.grid import GRID_END, GRID_START, SLOTS_PER_DAY, slot_in_day, slot_ts, ts_lit
-from firnline.functions.joins import broadcast_if_small
 from firnline.sources.tables import station_regions
 
 
 def source_stations(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """``(region, metric, station_id)`` of the station that supplies each regional series."""
     reported = readings.select("station_id", "metric").distinct()
-    ranked = broadcast_if_small(
-        station_regions(stations).where(F.col("region").isNotNull())
-        .select("station_id", "region", "station_rank"))
+    ranked = (station_regions(stations).where(F.col("region").isNotNull())
+              .select("station_id", "region", "station_rank"))
     best = F.min(F.struct("station_rank", "station_id")).alias("best")
     return (reported.join(ranked, "station_id")
             .groupBy("region", "metric").agg(best)
@@ -105,11 +103,15 @@ class Grid:
 
 
 def build_grid(readings: DataFrame, stations: DataFrame, start: dt.datetime = GRID_START,
-               end: dt.datetime = GRID_END) -> Grid:
-    """Grid over merged ``readings`` (region attached) between inclusive bounds."""
-    sources = source_stations(readings, stations)
+               end: dt.datetime = GRID_END, reported: DataFrame | None = None) -> Grid:
+    """Grid over merged ``readings`` (region attached) between inclusive bounds.
+
+    ``reported`` are rows that hold the same stations and metrics as ``readings`` but are cheaper
+    to get: merging keeps every key, so the on-grid records before the merge will do.
+    """
+    sources = source_stations(readings if reported is None else reported, stations)
     in_range = readings.where(F.col("ts").between(ts_lit(start), ts_lit(end)))
-    values = in_range.join(broadcast_if_small(sources), ["region", "metric", "station_id"]) \
+    values = in_range.join(sources, ["region", "metric", "station_id"]) \
         .select("region", "metric", "ts", "station_id", "value")
     return Grid(sources=sources, values=values, start=start, end=end)
 

@@ -13,12 +13,13 @@ import math
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import Model
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier,
                                        LogisticRegression, MultilayerPerceptronClassifier,
                                        OneVsRest, RandomForestClassifier)
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -157,6 +158,20 @@ def predict_per_region(design: DataFrame, feature_cols: Sequence[str], fits: Seq
     return result
 
 
+def log_loss(design: DataFrame, feature_cols: Sequence[str], fits: Sequence[RegionFit]) -> DataFrame:
+    """``(region, n, loss)``: mean negative log-probability that each region's model gives to the
+    true label of the rows. Rows whose label the model was never shown are left out."""
+    data = vectors(design, feature_cols)
+    parts = [data.sparkSession.createDataFrame([], "region string, p double")]
+    for fit in fits:
+        if fit.model is not None:
+            rows = _indexed(data.where(F.col("region") == fit.region), fit.labels).where(F.col("label_idx") >= 0)
+            chance = F.get(vector_to_array("probability"), F.col("label_idx").cast("int"))
+            parts.append(fit.model.transform(rows).select("region", chance.alias("p")))
+    return reduce(DataFrame.unionByName, parts).groupBy("region").agg(
+        F.count("*").alias("n"), F.avg(-F.log(F.greatest("p", F.lit(1e-15)))).alias("loss"))
+
+
 # --- estimators -------------------------------------------------------------------------------
 
 def logistic(c: float = 1.0) -> Callable[[int, int], object]:

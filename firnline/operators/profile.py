@@ -145,7 +145,10 @@ def histogram_of(df: DataFrame, keys: Sequence[str], value: str, bins: int) -> D
     vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("v"))
     bounds = vals.groupBy(*keys).agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
     width = (F.col("hi") - F.col("lo")) / bins
-    raw = F.floor((F.col("v") - F.col("lo")) / width).cast("int") + 1
+    near = F.floor((F.col("v") - F.col("lo")) / width).cast("int") + 1
+    # the division may round across an edge; the edges as they are returned decide
+    raw = (near + F.when(F.col("v") >= F.col("lo") + near * width, 1)
+           .when(F.col("v") < F.col("lo") + (near - 1) * width, -1).otherwise(0))
     binned = (vals.join(bounds, keys)
               .withColumn("bin", F.when(F.col("hi") == F.col("lo"), F.lit(1))
                           .otherwise(F.least(F.lit(bins), raw)))

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firnline.functions.grid import CUTOFF, split_by_day
-from firnline.functions.joins import broadcast_if_small
 from firnline.functions.ratings import (band_char, digit_level, parse_day, season_index,
                                         strip_detail)
 
@@ -38,7 +37,7 @@ def drop_unrated(ratings: DataFrame) -> DataFrame:
 
 
 def attach_region(df: DataFrame, zones: DataFrame) -> DataFrame:
-    return df.join(broadcast_if_small(zones.select("zone", "region")), "zone", "left")
+    return df.join(zones.select("zone", "region"), "zone", "left")
 
 
 def ratings_from_sheet(sheet: DataFrame, zones: DataFrame) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firnline.functions.grid import on_grid
-from firnline.functions.joins import broadcast_if_small
-from firnline.sources.store import read_stored, upsert
+from firnline.sources.store import read_slices, upsert
 from firnline.sources.tables import station_regions
 
 READING_KEY = ("station_id", "metric", "ts")
@@ -28,7 +29,7 @@ def latest_per_key(records: DataFrame) -> DataFrame:
 
 def with_region(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """Attach the lower-case, trimmed region of each station (null when unknown)."""
-    regions = broadcast_if_small(station_regions(stations).select("station_id", "region"))
+    regions = station_regions(stations).select("station_id", "region")
     return readings.join(regions, "station_id", "left")
 
 
@@ -38,9 +39,15 @@ def merge_readings(measurements: DataFrame, stations: DataFrame) -> DataFrame:
     return with_region(latest_per_key(on), stations).select(*READING_COLUMNS, "region")
 
 
-# Stored readings are partitioned by delivery and by month of ts, so that an upsert of late or
-# corrected rows rewrites only the months it touches.
-STORED_PARTITIONS = ("delivery", "ts_month")
+# Stored readings are sliced by month of ts, so that an upsert of late or corrected rows rewrites
+# only the months it touches, and partitioned by delivery within. A correction may arrive in
+# another delivery than the row that it replaces.
+STORED_SLICE = "ts_month"
+STORED_PARTITIONS = ("delivery",)
+
+
+def month_of(ts: Column) -> Column:
+    return F.date_format(ts, "yyyy-MM")
 
 
 def _resolve_stored(rows: DataFrame) -> DataFrame:
@@ -58,10 +65,10 @@ def upsert_readings(spark: SparkSession, records: DataFrame, stations: DataFrame
     it touches are re-resolved against what is stored. Merging batches one after another gives
     the same table as merging everything at once.
     """
-    batch = merge_readings(records, stations).withColumn("ts_month", F.date_format("ts", "yyyy-MM"))
-    upsert(spark, batch, path, STORED_PARTITIONS, _resolve_stored)
+    batch = merge_readings(records, stations).withColumn("ts_month", month_of(F.col("ts")))
+    upsert(spark, batch, path, STORED_SLICE, STORED_PARTITIONS, _resolve_stored)
 
 
-def read_readings(spark: SparkSession, path: str) -> DataFrame:
-    """The stored readings table in its public column order."""
-    return read_stored(spark, path).select(*READING_COLUMNS, "region")
+def read_readings(spark: SparkSession, path: str, months: Sequence[str] | None = None) -> DataFrame:
+    """The stored readings table in its public column order, or only some months of it."""
+    return read_slices(spark, path, STORED_SLICE, months).select(*READING_COLUMNS, "region")

@@ -106,13 +106,18 @@ def smote_nc(pooled: DataFrame, feature_cols: Sequence[str], k_neighbors: int =
     Distance = Euclidean over the features plus, when the regions differ, the median of the
     class's per-feature (population) standard deviations. A synthetic row interpolates toward
     one of the ``k_neighbors`` nearest same-label rows and takes the region most common among
-    those neighbours (ties to the first in code-point order).
+    those neighbours (ties to the first in code-point order). A label with a single row has no
+    neighbours and is refused with an error that names it.
     """
     train = pooled.where(F.col("split") == "train").select(
         "region", "day", "label", features_array(feature_cols).alias("features"))
     counts = train.groupBy("label").agg(F.count("*").alias("n"))
-    # the largest class size is one number; fetch it and derive every label's deficit
-    largest = counts.agg(F.max("n")).first()[0] or 0
+    # one count per danger level
+    sizes = {r["label"]: r["n"] for r in counts.collect()}
+    largest = max(sizes.values(), default=0)
+    single = sorted(label for label, n in sizes.items() if n == 1 and largest > 1)
+    if single:
+        raise ValueError(f"labels with a single training row cannot be oversampled: {single}")
     train = train.join(counts.select("label", (F.lit(largest) - F.col("n")).alias("deficit")), "label")
 
     def oversample(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -121,7 +126,7 @@ def smote_nc(pooled: DataFrame, feature_cols: Sequence[str], k_neighbors: int =
         need = int(pdf["deficit"].iloc[0])
         originals = pd.DataFrame({"region": pdf["region"], "day": pdf["day"], "label": label,
                                   "is_synthetic": False, "features": pdf["features"]})
-        if need == 0 or len(pdf) < 2:
+        if need == 0:
             return originals
         x = np.vstack(pdf["features"].to_numpy()).astype(float)
         regions = pdf["region"].to_numpy()

@@ -55,19 +55,20 @@ def rfe_ranking(train: DataFrame, feature_cols: Sequence[str], top_n: int = 10,
                 eliminators: Sequence[str] = ELIMINATORS) -> DataFrame:
     """``(region, model, feature, rank)``: survivors rank 1, the last feature dropped ranks 2.
 
+    A region whose training rows all have one label gives nothing to rank by and is left out.
+
     Each refit is a distributed MLlib job over one region's training rows; the sequences of the
     regions and models run concurrently from a small thread pool.
     """
     names = list(feature_cols)
     spark = train.sparkSession
     vocab = train.groupBy("region").agg(F.sort_array(F.collect_set("label")).alias("labels")).collect()
-    jobs = [(r["region"], [int(v) for v in r["labels"]], kind) for r in vocab for kind in eliminators]
+    jobs = [(r["region"], [int(v) for v in r["labels"]], kind) for r in vocab if len(r["labels"]) > 1
+            for kind in eliminators]
 
     def run(job):
         region, labels, kind = job
         rows = train.where(F.col("region") == region)
-        if len(labels) < 2 or len(names) <= top_n:
-            return [(region, kind, n, 1 if i < top_n else i - top_n + 2) for i, n in enumerate(names)]
         return [(region, kind, name, rank) for name, rank in _eliminate(rows, names, labels, kind, top_n)]
 
     # every (region, model) sequence is independent; they run side by side, each refit a small
@@ -78,10 +79,8 @@ def rfe_ranking(train: DataFrame, feature_cols: Sequence[str], top_n: int = 10,
 
 
 def consensus_ranking(ranks: DataFrame, top_n: int = 10) -> DataFrame:
-    """Average rank of each feature over both elimination models (and all regions ranked),
-    the ``top_n`` smallest kept, ties broken by feature name."""
-    avg = ranks.groupBy("feature").agg(F.avg("rank").alias("avg_rank"))
-    top = avg.orderBy("avg_rank", "feature").limit(top_n)
-    # numbering the top_n rows needs one ordered window over at most top_n rows
-    w = Window.orderBy("avg_rank", "feature")
-    return top.select("feature", "avg_rank", F.row_number().over(w).cast("int").alias("position"))
+    """Average rank of each region's features over both elimination models, the ``top_n``
+    smallest kept, ties broken by feature name."""
+    avg = ranks.groupBy("region", "feature").agg(F.avg("rank").alias("avg_rank"))
+    w = Window.partitionBy("region").orderBy("avg_rank", "feature")
+    return avg.withColumn("position", F.row_number().over(w).cast("int")).where(F.col("position") <= top_n)

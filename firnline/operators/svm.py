@@ -16,7 +16,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firnline.functions.joins import broadcast_if_small
 
 PARAMS_SCHEMA = "region string, label int, weights array<double>"
 
@@ -53,7 +52,7 @@ def fit_linear_svm(train: DataFrame, features: Column, c: float = 1.0) -> DataFr
     """
     rows = train.select("region", "label", features.alias("x"))
     classes = rows.groupBy("region").agg(F.collect_set("label").alias("classes"))
-    expanded = (rows.join(broadcast_if_small(classes), "region")
+    expanded = (rows.join(classes, "region")
                 .select("region", F.explode("classes").alias("cls"),
                         F.when(F.col("label") == F.col("cls"), 1.0).otherwise(-1.0).alias("y"), "x"))
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from firnline.functions.grid import GRID_END, GRID_START
+from firnline.functions.grid import GRID_END, GRID_START, on_grid
 from firnline.operators.grid import Grid, build_grid
 from firnline.operators.ratings import band1_labels, dedupe_labels, ratings_from_sheet
 from firnline.operators.readings import merge_readings
@@ -20,7 +21,9 @@ def readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def grid(spark: SparkSession, folder: str, start: dt.datetime = GRID_START,
          end: dt.datetime = GRID_END) -> Grid:
-    return build_grid(readings(spark, folder), T.stations(spark, folder), start, end)
+    records = T.measurements(spark, folder)
+    return build_grid(readings(spark, folder), T.stations(spark, folder), start, end,
+                      reported=records.where(on_grid(F.col("ts"))))
 
 
 def ratings(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,9 +31,12 @@ SLICE_METRICS = ("HS", "LT")
 
 # --- readings ---------------------------------------------------------------------------------
 
-def readings_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge both deliveries into the stored readings table (latest load wins) and return it."""
-    path = scratch_path(spark, "readings")
+def readings_merge(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Merge both deliveries into the stored readings table (latest load wins) and return it.
+
+    ``path`` names the stored table; by default a new one is made in the shared scratch folder.
+    """
+    path = path or scratch_path(spark, "readings")
     upsert_readings(spark, T.measurements(spark, folder), T.stations(spark, folder), path)
     return read_readings(spark, path)
 
@@ -169,7 +172,7 @@ bounds AS (SELECT region, metric, min(v) AS lo, max(v) AS hi FROM vals GROUP BY
 binned AS (
   SELECT v.region, v.metric,
          CASE WHEN b.hi = b.lo THEN 1
-              ELSE least(20, CAST(floor((v.v - b.lo) / ((b.hi - b.lo) / 20)) AS INTEGER) + 1) END
+              ELSE 1 + len(list_filter(range(1, 20), k -> v.v >= b.lo + k * ((b.hi - b.lo) / 20))) END
            AS bin
   FROM vals v JOIN bounds b USING (region, metric)
 ),

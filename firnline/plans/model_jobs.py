@@ -25,6 +25,7 @@ from firnline.operators.select import consensus_ranking, rfe_ranking as rfe
 from firnline.plans import common as C
 from firnline.session import cut_lineage, scratch_path
 from firnline.sources import store
+from firnline.sources import tables as T
 
 MIN_LAG, MAX_LAG = 1, 3
 PREDICTION_COLUMNS = ("region", "day", "label", "prediction")
@@ -39,15 +40,23 @@ def imputed_means(spark: SparkSession, folder: str, metrics: Sequence[str] = MOD
 _DESIGNS: dict[tuple, DataFrame] = {}
 
 
+def _files(spark: SparkSession, folder: str) -> frozenset:
+    """Path, size and time of change of every file that a design is made from."""
+    parts = ("file_path", "file_size", "file_modification_time")
+    return frozenset(tuple(row) for name in ("measurements", "stations", "rating_sheet", "zones")
+                     for row in T.read_table(spark, folder, name)
+                     .select(*[f"_metadata.{part}" for part in parts]).distinct().collect())
+
+
 def design(spark: SparkSession, folder: str, metrics: Sequence[str] = MODELLED_METRICS,
            min_lag: int = MIN_LAG, max_lag: int = MAX_LAG, include_label_lags: bool = False,
            fit_on: str = "split", materialize: bool = True) -> DataFrame:
     """The lag_features design; materialised in the shared checkpoint folder by default, since
-    model jobs read it many times. Within one application the materialised design of a folder
-    and parameter set is built once and reused by every later job."""
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"), tuple(metrics), min_lag, max_lag,
+    model jobs read it many times. Within one application the materialised design of the same
+    files and parameters is built once and reused by every later job."""
+    key = (spark.sparkContext.applicationId, _files(spark, folder), tuple(metrics), min_lag, max_lag,
            include_label_lags, fit_on)
-    if key in _DESIGNS:
+    if materialize and key in _DESIGNS:
         return _DESIGNS[key]
     means = X.daily_means(C.grid(spark, folder), metrics)
     scaled = X.standardize(X.knn_impute(means), fit_on)
@@ -356,6 +365,8 @@ def fit_mlp(spark: SparkSession, folder: str) -> DataFrame:
                for i, v in enumerate(f.model.summary().objectiveHistory)]
     losses = spark.createDataFrame(history, "region string, iteration int, loss double")
     store.write_table(losses, scratch_path(spark, "mlp-loss"))
+    held_out = M.log_loss(rows.where((F.col("split") == "train") & held), names, fits)
+    store.write_table(held_out, scratch_path(spark, "mlp-held-out-loss"))
     preds = M.predict_per_region(rows, names, fits, "test")
     return preds.select(*PREDICTION_COLUMNS)
 

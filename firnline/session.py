@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -59,11 +60,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
     A cluster names it in ``spark.checkpoint.dir``; that setting is always used when present.
-    Only when it is unset (a local session, as in tests) a fresh temporary folder is taken
-    and recorded in the session so that every later call agrees.
+    Only when it is unset in a local session (as in tests) a fresh temporary folder is taken
+    and recorded in the session so that every later call agrees; a cluster without the setting
+    is refused, as its machines do not share temporary folders.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is None:
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         root = tempfile.mkdtemp(prefix="firnline-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)

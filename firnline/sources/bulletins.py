@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firnline.functions.joins import broadcast_if_small
 from firnline.functions.ratings import band_char, digit_level, parse_day, strip_detail
 
 # Root that relative archive links are resolved against.
@@ -19,20 +18,22 @@ ARCHIVE_ROOT = "https://avalanche-archive.example.org/archive/"
 MAX_ZONES = 6
 REJECT_FROM_IMAGES = 9
 
-_PANEL_OPEN = (r"(?is)<([a-z][a-z0-9]*)\b[^>]*?\bclass\s*=\s*[\"']"
+_PANEL_OPEN = (r"(?is)<([a-z][a-z0-9]*)\b[^>]*?\sclass\s*=\s*[\"']"
                r"(?:[^\"']*\s)?panel-body(?:\s[^\"']*)?[\"'][^>]*>")
 _TAG_NAME = r"^</?([A-Za-z][A-Za-z0-9]*)"
-_IMG_SRC = r"(?is)<img\b[^>]*?\bsrc\s*=\s*[\"']([^\"']*)[\"']"
+_IMG_TAG = r"(?is)<img\b[^>]*>"
+_SRC = r"(?is)\ssrc\s*=\s*[\"']?([^\"'>\s]*)"
 _H4_INNER = r"(?is)<h4\b[^>]*>(.*?)</h4\s*>"
 _DATE_IN_HEADING = r"[0-9].+[0-9]{4}"
 _ANCHOR_TAG = r"(?is)<a\b[^>]*>"
-_LIST_ITEM_CLASS = r"(?is)\bclass\s*=\s*[\"'](?:[^\"']*\s)?list-group-item(?:\s[^\"']*)?[\"']"
-_HREF = r"(?is)\bhref\s*=\s*[\"']([^\"']*)[\"']"
+_LIST_ITEM_CLASS = r"(?is)\sclass\s*=\s*[\"'](?:[^\"']*\s)?list-group-item(?:\s[^\"']*)?[\"']"
+_HREF = r"(?is)\shref\s*=\s*[\"']([^\"']*)[\"']"
 
 
 def panel_images(html: Column) -> Column:
     """``src`` of every ``img`` inside the first element whose class list contains panel-body,
-    nested elements included, in document order; null when the page has no such element."""
+    nested elements included, in document order; null when the page has no such element. An
+    image without ``src`` keeps its place with an empty text."""
     tag = F.lower(F.regexp_extract(html, _PANEL_OPEN, 1))
     after = F.try_element_at(F.split(html, _PANEL_OPEN, 2), F.lit(2))
     tokens = F.split(after, "(?=<)")
@@ -53,7 +54,8 @@ def panel_images(html: Column) -> Column:
     start = F.struct(F.lit(1).alias("depth"), F.lit(0).alias("inside"), F.lit(False).alias("closed"))
     inside = F.aggregate(F.transform(tokens, depth_change), start, step)["inside"]
     content = F.array_join(F.slice(tokens, F.lit(1), inside), "")
-    return F.regexp_extract_all(content, F.lit(_IMG_SRC), 1)
+    images = F.regexp_extract_all(content, F.lit(_IMG_TAG), 0)
+    return F.transform(images, lambda tag: F.regexp_extract(tag, _SRC, 1))
 
 
 def heading_date(html: Column) -> Column:
@@ -94,7 +96,7 @@ def bulletin_ratings(pages: DataFrame, zones: DataFrame) -> DataFrame:
         F.explode(F.array(F.lit(1), F.lit(2))).alias("band"))
     rated = (banded.withColumn("level", digit_level(band_char(F.col("code"), F.col("band"))))
              .where(~F.col("level").eqNullSafe(0)))
-    regions = broadcast_if_small(zones.select(F.col("zone").cast("int").alias("zone"), "region"))
+    regions = zones.select(F.col("zone").cast("int").alias("zone"), "region")
     return (rated.join(regions, "zone", "left")
             .select("page_id", "url", "date_text", parse_day(F.col("date_text")).alias("day"),
                     "zone", "region", F.col("band").cast("int").alias("band"),
@@ -116,12 +118,19 @@ def list_links(html: Column, root: str = ARCHIVE_ROOT) -> Column:
     return F.transform(items, lambda a: F.concat(F.lit(root), F.regexp_extract(a, _HREF, 1)))
 
 
-def _latest_links(pages: DataFrame, root: str) -> DataFrame:
-    """Links of the latest successful fetch of each URL (repeated fetches count once)."""
+def _links_by_url(pages: DataFrame, root: str) -> DataFrame:
+    """Links of each URL over all its successful fetches.
+
+    The latest fetch comes first, with its positions; links that stood only in earlier fetches
+    follow, each once, so repeated fetches of an unchanged page give one set of links.
+    """
     ok = pages.where(F.col("status") == 200).select(
         "url", "fetched_at", "page_id", list_links(F.col("html"), root).alias("links"))
-    latest = F.max_by("links", F.struct("fetched_at", "page_id"))
-    return ok.groupBy("url").agg(latest.alias("links"))
+    fetches = F.sort_array(F.collect_list(F.struct("fetched_at", "page_id", "links")), asc=False)
+    every = F.transform("fetches", lambda fetch: fetch["links"])
+    latest = F.col("fetches")[0]["links"]
+    return (ok.groupBy("url").agg(fetches.alias("fetches"))
+            .select("url", F.concat(latest, F.array_except(F.flatten(every), latest)).alias("links")))
 
 
 def archive_links(pages: DataFrame, root: str = ARCHIVE_ROOT, skip_first: int = 2) -> DataFrame:
@@ -130,7 +139,7 @@ def archive_links(pages: DataFrame, root: str = ARCHIVE_ROOT, skip_first: int =
 
     Links are extracted per page in the scan; only the small link arrays are grouped.
     """
-    links = _latest_links(pages, root)
+    links = _links_by_url(pages, root)
     hop1 = (links.where(F.col("url") == root)
             .select(F.col("url").alias("source_url"), F.posexplode("links").alias("pos", "target_url"))
             .where(F.col("pos") >= skip_first)

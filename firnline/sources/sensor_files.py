@@ -22,6 +22,8 @@ METRIC_IN_NAME = r"^.*?-([^0-9].*)-[^-]*$"
 EIGHT_DIGITS = r"(?<![0-9])([0-9]{8})(?![0-9])"
 DATA_TIME = r"^([0-9]{2})\.([0-9]{2})\.([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
 
+DECIMAL = r"^[+-]?([0-9]+([.,][0-9]*)?|[.,][0-9]+)([eE][+-]?[0-9]+)?$"
+
 
 def base_name(path: Column) -> Column:
     return F.regexp_extract(path, r"([^/]*)$", 1)
@@ -58,8 +60,9 @@ def parse_wall_clock(text: Column) -> Column:
 
 
 def parse_decimal_comma(text: Column) -> Column:
-    """Decimal-comma number; ``---``, empty or unparsable text gives null."""
-    return F.regexp_replace(text, ",", ".").try_cast("double")
+    """Decimal-comma number; ``---``, empty or unparsable text gives null (``NaN`` and the like,
+    which a cast alone would accept, too)."""
+    return F.when(text.rlike(DECIMAL), F.regexp_replace(text, ",", ".").try_cast("double"))
 
 
 def _data_lines(lines: DataFrame) -> DataFrame:

@@ -2,21 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-
-from firnline.functions.joins import broadcast_if_small
-from firnline.session import scratch_path
-
-
-def _try_read(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored table at ``path``, or None when nothing has been written there yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
@@ -41,25 +32,54 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def upsert(spark: SparkSession, updates: DataFrame, path: str, partition_by: Sequence[str],
+# --- tables that are upserted into ----------------------------------------------------------------
+# The rows lie in ``data/<slice>=<value>/version=<id>``; the log names the version of each slice
+# that counts. An upsert writes new versions first and then logs them in a single file, so a run
+# that stops in between leaves the table as it was, and readers never see half an upsert.
+
+def _versions(spark: SparkSession, path: str) -> dict[str, tuple[int, str]]:
+    """The step and version that count for each slice; empty if there is no table yet."""
+    try:
+        log = spark.read.parquet(f"{path}/log")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    last = F.max(F.struct("step", "version")).alias("last")
+    return {r["slice"]: tuple(r["last"]) for r in log.groupBy("slice").agg(last).collect()}
+
+
+def _read_slices(spark: SparkSession, path: str, slice_by: str, versions: dict[str, tuple[int, str]]) -> DataFrame:
+    folders = [f"{path}/data/{slice_by}={value}/version={version}" for value, (_, version) in sorted(versions.items())]
+    return spark.read.option("basePath", f"{path}/data").parquet(*folders).drop("version")
+
+
+def read_slices(spark: SparkSession, path: str, slice_by: str, only: Sequence[str] | None = None) -> DataFrame:
+    """The rows of an upserted table, of all slices or of ``only`` some; other files stay unread."""
+    versions = _versions(spark, path)
+    return _read_slices(spark, path, slice_by,
+                        {k: v for k, v in versions.items() if only is None or k in only})
+
+
+def upsert(spark: SparkSession, updates: DataFrame, path: str, slice_by: str, partition_by: Sequence[str],
            resolve: Callable[[DataFrame], DataFrame]) -> None:
-    """Merge ``updates`` into the partitioned table at ``path``.
+    """Merge ``updates`` into the table at ``path``.
 
     ``resolve`` turns a union of stored and new rows into one row per key (for readings: latest
-    load wins). Only the partitions that the updates touch are read and rewritten; the merged
-    partitions are staged in the shared checkpoint folder first, because a Parquet folder cannot
-    be overwritten while it is being read. With dynamic partition overwrite the other
-    partitions stay untouched, so a batch of late rows rewrites only the months it falls on.
+    load wins). Rows with the same key must have the same value of ``slice_by`` (a month: few
+    values, as text); only slices that the updates touch are read and written anew, whole, so a
+    row may move between the partitions of its slice.
     """
-    stored = _try_read(spark, path)
-    if stored is None:
-        write_table(resolve(updates), path, partition_by, balanced=True)
+    touched = [r[0] for r in updates.select(slice_by).distinct().collect()]
+    if not touched:
         return
-    touched = updates.select(*partition_by).distinct()
-    affected = stored.join(broadcast_if_small(touched), list(partition_by), "left_semi")
-    merged = resolve(affected.unionByName(updates.select(*stored.columns)))
-    staging = scratch_path(spark, "upsert-staging")
-    write_table(merged, staging, partition_by, balanced=True)
-    (spark.read.parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+    versions = _versions(spark, path)
+    known = {value: versions[value] for value in touched if value in versions}
+    rows = _read_slices(spark, path, slice_by, known).unionByName(updates) if known else updates
+    version = f"v{uuid.uuid4().hex}"
+    write_table(resolve(rows).withColumn("version", F.lit(version)), f"{path}/data",
+                [slice_by, "version", *partition_by], mode="append", balanced=True)
+    step = 1 + max((step for step, _ in versions.values()), default=0)
+    log = spark.createDataFrame([(value, step, version) for value in touched],
+                                "slice string, step long, version string")
+    log.coalesce(1).write.mode("append").parquet(f"{path}/log")

@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firnline.functions.grid import on_grid
-from firnline.operators.readings import READING_COLUMNS, read_readings, upsert_readings
-from firnline.sources.store import read_stored, upsert
+from firnline.operators.readings import READING_COLUMNS, month_of, read_readings, upsert_readings
+from firnline.sources.store import read_slices, upsert
 
 DAILY_KEY = ("station_id", "metric", "day")
-DAILY_PARTITIONS = ("day_month",)
+DAILY_SLICE = "day_month"
 
 
 def daily_station_stats(readings: DataFrame) -> DataFrame:
@@ -50,15 +50,16 @@ def apply_batch(batch: DataFrame, batch_id: int, stations: DataFrame, readings_p
         return
     touched = (batch.where(on_grid(F.col("ts")))
                .select("station_id", "metric", F.to_date("ts").alias("day")).distinct())
-    months = touched.select(F.date_format("day", "yyyy-MM").alias("ts_month")).distinct()
-    stored = read_readings(spark, readings_path).withColumn("ts_month", F.date_format("ts", "yyyy-MM"))
-    current = (stored.join(months, "ts_month", "left_semi")
+    months = [r[0] for r in touched.select(month_of(F.col("day"))).distinct().collect()]
+    if not months:
+        return
+    current = (read_readings(spark, readings_path, months)
                .withColumn("day", F.to_date("ts"))
                .join(touched, ["station_id", "metric", "day"], "left_semi"))
     fresh = (daily_station_stats(current)
              .withColumn("computed_at", F.lit(batch_id).cast("long"))
-             .withColumn("day_month", F.date_format("day", "yyyy-MM")))
-    upsert(spark, fresh, daily_path, DAILY_PARTITIONS, _replace_daily)
+             .withColumn("day_month", month_of(F.col("day"))))
+    upsert(spark, fresh, daily_path, DAILY_SLICE, (), _replace_daily)
 
 
 def ingest(spark: SparkSession, landing: str, schema, stations: DataFrame, readings_path: str,
@@ -80,5 +81,5 @@ def ingest(spark: SparkSession, landing: str, schema, stations: DataFrame, readi
 
 
 def read_daily(spark: SparkSession, path: str) -> DataFrame:
-    return read_stored(spark, path).select(
+    return read_slices(spark, path, DAILY_SLICE).select(
         "station_id", "metric", "day", "n_slots", "n_values", "mean", "min", "max", "last_loaded_at")

@@ -24,14 +24,14 @@ def design(spark, small):
     return MJ.design(spark, small)
 
 
-def test_lag_columns_reference_case(spark):
-    df = spark.createDataFrame([(1, "a", "1"), (2, "b", "2"), (3, "c", "3"), (4, "d", "4")],
-                               "idx int, A string, B string").withColumn("g", F.lit(1))
-    out = X.lag_columns(df, ["A", "B"], 1, 2, ["g"], "idx")
-    assert out.columns[2:] == ["A-1", "B-1", "A-2", "B-2"]
-    rows = {r.idx: r for r in out.collect()}
-    assert sorted(rows) == [3, 4]
-    assert rows[3]["A-1"] == "b" and rows[3]["B-2"] == "1" and rows[4]["A-2"] == "b"
+def test_lags_stay_within_a_region_and_drop_gaps(spark):
+    depths = {"north": [10.0, 12.5, None, 14.0, 15.0, 20.0], "south": [99.0, 98.0, 97.0]}
+    rows = [(region, dt.date(2016, 1, 1 + i), v) for region, values in depths.items() for i, v in enumerate(values)]
+    table = spark.createDataFrame(rows, "region string, day date, HS double")
+    got = {(r.region, r.day.day - 1): (r["HS-1"], r["HS-2"])
+           for r in X.lag_columns(table, ["HS"], 1, 2, ["region"], "day").collect()}
+    assert got == {(region, i): (values[i - 1], values[i - 2]) for region, values in depths.items()
+                   for i in range(2, len(values)) if None not in values[i - 2:i]}
 
 
 def _brute_knn(x, k):
