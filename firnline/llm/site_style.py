@@ -95,18 +95,22 @@ class Page(HTMLParser):
             self.text.append(data)
 
 
-def _digest(value: object) -> int:
-    return int.from_bytes(blake2b(repr(value).encode(), digest_size=8).digest(), "big", signed=True)
+def _digest(parts: list[bytes]) -> bytes:
+    return blake2b(b"".join(parts), digest_size=8).digest()
 
 
 def branches(html: bytes) -> tuple[list[dict]]:
     """Each style path of a page with digests of the layout and of the text below it."""
-    below: dict[tuple[str, ...], list] = {}
+    below: dict[tuple[str, ...], tuple[list[bytes], list[bytes]]] = {}
     for path, _, text in Page(html.decode()).blocks:
+        shown = _digest([text.encode()])
         for depth in range(1, len(path) + 1):
-            below.setdefault(path[:depth], []).append((path[depth:depth + 1], text))
-    return ([{"style": "/".join(path), "layout": _digest([p for p, _ in parts]),
-              "content": _digest([t for _, t in parts])} for path, parts in below.items()],)
+            layout, content = below.setdefault(path[:depth], ([], []))
+            layout.append("/".join(path[depth:depth + 1]).encode() + b" ")
+            content.append(shown)
+    number = lambda parts: int.from_bytes(_digest(parts), "big", signed=True)
+    return ([{"style": "/".join(path), "layout": number(layout), "content": number(content)}
+             for path, (layout, content) in below.items()],)
 
 
 def unimportant_branches(pages: DataFrame, host: str, html: str) -> DataFrame:
