@@ -172,7 +172,7 @@ bounds AS (SELECT region, metric, min(v) AS lo, max(v) AS hi FROM vals GROUP BY
 binned AS (
   SELECT v.region, v.metric,
          CASE WHEN b.hi = b.lo THEN 1
-              ELSE 1 + len(list_filter(range(1, 20), k -> v.v >= b.lo + k * ((b.hi - b.lo) / 20))) END
+              ELSE 1 + len(list_filter(range(1, 20), lambda k: v.v >= b.lo + k * ((b.hi - b.lo) / 20))) END
            AS bin
   FROM vals v JOIN bounds b USING (region, metric)
 ),
