@@ -15,33 +15,37 @@ from firnline.session import scratch_path
 from firnline.sources.tables import read_table
 
 
+def _boxed(docs: DataFrame) -> DataFrame:
+    """Whole documents as a struct ``row`` beside ``doc_id`` and ``text``.
+
+    The columns that an operator adds then never clash with those of the documents.
+    """
+    return docs.select(F.struct("*").alias("row"), "doc_id", "text")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    rows = quality_rules.ledger(docs)
-    return rows.where(quality_rules.passes(F.col("quality.failed"), "v1")).select(*docs.columns)
+    rows = quality_rules.ledger(_boxed(docs))
+    return rows.where(quality_rules.passes(F.col("quality.failed"), "v1")).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group.
-
-    Rows that share an id count as one document, of which one row stays.
-    """
-    groups = simhash.near_duplicates(docs, shingle=3, radius=2)
-    first = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """The document with the smallest id of each near-duplicate group."""
+    return simhash.keep_one_of_each(docs, shingle=3, radius=2)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without a passage of a benchmark item."""
-    found = decontaminate.find_passages(docs, read_table(spark, folder, "benchmark"))
-    return found.where("leaks.n_hit = 0").select(*docs.columns)
+    found = decontaminate.find_passages(_boxed(docs), read_table(spark, folder, "benchmark"))
+    return found.where("leaks.n_hit = 0").select("row.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with every secret in their texts masked."""
-    clean = secret_scan.scan(docs).withColumn(
+    clean = secret_scan.scan(_boxed(docs)).withColumn(
         "text", secret_scan.masked(F.col("text"), F.col("secrets")))
-    return clean.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    row = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
+    return clean.select(row.alias("row")).select("row.*")
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

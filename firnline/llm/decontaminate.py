@@ -13,13 +13,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firnline.llm.scratch import stored
 from firnline.llm.texts import per_slice, plain_words
 
 WINDOW = 10  # words that a document and an item must share in a row
 
-# Benchmark text searched for in one pass over a shard. A larger benchmark is split into as
-# many blocks as it needs; each is broadcast by itself and all of them are searched.
-BLOCK_BYTES = 32 << 20
+# Benchmark text searched for in one pass over the documents. A larger benchmark is split into
+# as many blocks as it needs, searched one after the other, so that tasks hold one block at a time.
+BLOCK_BYTES = 4 << 20
 
 SHARD_TEXTS = 1024
 
@@ -35,7 +36,7 @@ class Searcher:
             words = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in plain_words(text)]
             for start in range(max(1, len(words) - window + 1) if words else 0):
                 owners[tuple(words[start:start + window])].update([] if item is None else [item])
-        self.owners = list(owners.values())
+        self.owners = [tuple(names) for names in owners.values()]
         self.lengths = np.array([len(w) for w in owners], np.int64)
         self.shortest = int(self.lengths.min(initial=window))
         width = (len(owners), window)
@@ -92,7 +93,7 @@ class Searcher:
                 spans[-1]["stop"] = max(end, spans[-1]["stop"])
             else:
                 spans.append({"start": begin, "stop": end})
-            items[doc] |= self.owners[owner]
+            items[doc].update(self.owners[owner])
         for doc, names in items.items():
             found[doc][2].extend(names)
         return found
@@ -125,12 +126,15 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text",
     """
     spark = docs.sparkSession
     ddl = "n_words long, spans array<struct<start: int, stop: int>>, items array<string>"
-    parts = []
-    for block in _blocks(benchmark, item, item_text):
+    found = docs.withColumn(to, F.array().cast(f"array<struct<{ddl}>>"))
+    blocks = _blocks(benchmark, item, item_text)
+    for block in blocks:
         rows = benchmark.where(block).select(F.col(item).cast("string"), F.col(item_text)).collect()
         shared = spark.sparkContext.broadcast(Searcher([(i, (t or "").encode()) for i, t in rows]))
-        parts.append(per_slice(ddl, lambda shared=shared: shared.value.search, SHARD_TEXTS)(F.col(text)))
-    found = docs.withColumn(to, F.array(*parts))
+        search = per_slice(ddl, lambda shared=shared: shared.value.search, SHARD_TEXTS)
+        found = found.withColumn(to, F.concat(to, F.array(search(F.col(text)))))
+        if len(blocks) > 1:
+            found = stored(found, "passages")
     spans = F.array_sort(F.flatten(F.transform(to, lambda part: part["spans"])))
     items = F.flatten(F.transform(to, lambda part: part["items"]))
     return found.withColumn(to, F.struct(

@@ -28,7 +28,8 @@ def quality_verdicts(spark: SparkSession, folder: str, policy: str = "v1") -> Da
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate component of every document."""
-    return simhash.near_duplicates(read_table(spark, folder, "documents"), shingle=3, radius=2)
+    groups = simhash.near_duplicates(read_table(spark, folder, "documents"), shingle=3, radius=2)
+    return groups.select("doc_id", "fingerprint", "component_id")
 
 
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import heapq
 import json
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,9 @@ DRAWS = 65_536
 # A range is subdivided beyond this share of a shard.
 FULL = 1 / 16
 
+# Rows, roughly, that one task numbers. Larger parts of a range are numbered in cells.
+CELL_ROWS = 2_000_000
+
 
 def _borders(rows: DataFrame, total: int) -> list[int]:
     """Keys that part the bytes of ``rows`` into about ``BORDERS ** 2`` equal ranges, sorted.
@@ -90,19 +94,29 @@ def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str =
     ranges = []
     for r in _sizes(ranged, ["range"]):
         fits = r["one_text"] and r["bytes"] <= shard_bytes
-        ranges.append({"range": r["range"], "split_text": r["one_text"],
-                       "parts": 1 if fits else max(1, round(r["bytes"] / (FULL * shard_bytes)))})
+        parts = 1 if fits else max(1, round(r["bytes"] / (FULL * shard_bytes)))
+        ranges.append({"range": r["range"], "split_text": r["one_text"], "parts": parts,
+                       "cells": 1 + r["rows"] // parts // CELL_ROWS})
     by = F.when(F.col("split_text"), F.xxhash64("id")).otherwise(F.xxhash64("point"))
-    parted = (_lookup(ranged, ranges, "range int, parts int, split_text boolean", ["range"])
-              .withColumn("part", F.pmod(by, F.col("parts")).cast("int")))
-
+    parted = (_lookup(ranged, ranges, "range int, parts int, cells int, split_text boolean", ["range"])
+              .withColumn("part", F.pmod(by, F.col("parts")).cast("int"))
+              .withColumn("cell", F.pmod(F.xxhash64("id", F.lit("cell")), F.col("cells")).cast("int")))
+
+    whole = defaultdict(list)
+    for cell in _sizes(parted, ["range", "part", "cell"]):
+        whole[cell["range"], cell["part"]].append(cell)
+    part_bytes = lambda cells: sum(cell["bytes"] for cell in cells)
     filled = [(0, shard, 0) for shard in range(shards)]
     places = []
-    for part in sorted(_sizes(parted, ["range", "part"]), key=lambda r: -r["bytes"]):
+    for cells in sorted(whole.values(), key=part_bytes, reverse=True):
         size, shard, slots = heapq.heappop(filled)
-        places.append({"range": part["range"], "part": part["part"], "shard": shard, "before": slots})
-        heapq.heappush(filled, (size + part["bytes"], shard, slots + part["rows"]))
-    within = Window.partitionBy("range", "part").orderBy("point", "id")
-    placed = _lookup(parted, places, "range int, part int, shard int, before long", ["range", "part"])
+        for cell in cells:
+            places.append({"range": cell["range"], "part": cell["part"], "cell": cell["cell"],
+                           "shard": shard, "before": slots})
+            slots += cell["rows"]
+        heapq.heappush(filled, (size + part_bytes(cells), shard, slots))
+    by_cell = ["range", "part", "cell"]
+    within = Window.partitionBy(*by_cell).orderBy("point", "id")
+    placed = _lookup(parted, places, "range int, part int, cell int, shard int, before long", by_cell)
     return placed.select(F.col("id").alias(key), "size", "text_crc32", "shard",
                          (F.col("before") + F.row_number().over(within) - 1).alias("slot"))

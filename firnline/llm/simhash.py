@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-
 import numpy as np
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -19,6 +18,9 @@ HASH_SEED = 42
 # second set of masks over the bits that the first one ignores.
 GROUP_LIMIT = 64
 
+# Shingle hashes whose bits are counted at once, so that a long text needs little memory.
+COUNTED_HASHES = 1 << 16
+
 
 def fingerprint(text: bytes, shingle: int) -> int:
     """Signed 64-bit SimHash of the word shingles of a text (A-Z lowered, repeats included).
@@ -36,7 +38,9 @@ def fingerprint(text: bytes, shingle: int) -> int:
     n = max(1, len(words) - shingle + 1)
     digest = xxhash.xxh64_intdigest
     hashes = np.fromiter((digest(p, HASH_SEED) for p in parts), np.uint64, n)
-    ones = np.unpackbits(hashes.astype(">u8").view(np.uint8).reshape(n, 8), axis=1).sum(axis=0, dtype=np.int64)
+    octets = hashes.astype(">u8").view(np.uint8).reshape(n, 8)
+    ones = sum(np.unpackbits(octets[at:at + COUNTED_HASHES], axis=1).sum(axis=0, dtype=np.int64)
+               for at in range(0, n, COUNTED_HASHES))
     return int(np.packbits(2 * ones > n).view(">i8")[0])
 
 
@@ -93,25 +97,52 @@ def links(bits: DataFrame, radius: int) -> DataFrame:
     return found.union(_pairs(again, ["mask", "key", "second", "rest"], radius))
 
 
+def _fingerprints(text: Column, shingle: int) -> Column:
+    mark = per_text("bits long", lambda: lambda t: (fingerprint(t, shingle),))
+    return mark(text).getField("bits")
+
+
+def _written(bits: Column) -> Column:
+    """A fingerprint as 16 hexadecimal digits."""
+    return F.lower(F.lpad(F.hex(bits), 16, "0"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, text: str = "text",
                     key: str = "doc_id") -> DataFrame:
-    """``(key, fingerprint, component_id)`` for every row of ``docs``.
+    """``(key, fingerprint, component_id, component_bits)`` for every row of ``docs``.
 
     Documents whose fingerprints differ in at most ``radius`` bits are linked; a component is
     named by the smallest key that links reach. Null texts count as empty; texts without words
     share fingerprint 0. Exact copies share one fingerprint, so only distinct fingerprints are
-    compared.
+    compared. ``component_bits`` is the component's smallest fingerprint as a signed number; it
+    tells components apart whose rows have no key and hence no ``component_id``.
     """
-    mark = per_text("bits long", lambda: lambda t: (fingerprint(t, shingle),))
-    marked = stored(docs.select(F.col(key).alias("id"), mark(F.col(text)).alias("f"))
-                    .select("id", "f.bits"), "fingerprints")
+    marked = stored(docs.select(F.col(key).alias("id"), _fingerprints(F.col(text), shingle).alias("bits")),
+                    "fingerprints")
     first = marked.groupBy("bits").agg(F.min("id").alias("first"))
     parts = connected_components(links(first.select("bits"), radius))
     named = first.join(parts.withColumnRenamed("node", "bits"), "bits", "left")
     group = F.coalesce("component", "bits")
     smallest = named.groupBy(group.alias("component")).agg(F.min("first").alias("component_id"))
     owner = (named.select("bits", group.alias("component")).join(smallest, "component")
-             .select("bits", "component_id"))
+             .select("bits", "component_id", F.col("component").alias("component_bits")))
     return (marked.join(owner, "bits")
-            .select(F.col("id").alias(key), F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"),
-                    "component_id"))
+            .select(F.col("id").alias(key), _written(F.col("bits")).alias("fingerprint"),
+                    "component_id", "component_bits"))
+
+
+def keep_one_of_each(docs: DataFrame, shingle: int = 3, radius: int = 2, text: str = "text",
+                     key: str = "doc_id") -> DataFrame:
+    """``docs`` with one row of each near-duplicate component: the one with the smallest key.
+
+    A row without a key stays only if no row of its component has one. Rows that share a key but
+    not a component are different documents.
+    """
+    groups = near_duplicates(docs, shingle, radius, text, key)
+    first = groups.groupBy("component_bits").agg(F.min(F.struct(
+        F.col(key).isNull().alias("unnamed"), F.col(key).alias("id"), "fingerprint")).alias("first"))
+    chosen = first.select(F.col("first.id").alias("first_id"), F.col("first.fingerprint").alias("first_print"))
+    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("id"),
+                       _written(_fingerprints(F.col(text), shingle)).alias("print"))
+    same = F.col("id").eqNullSafe(F.col("first_id")) & (F.col("print") == F.col("first_print"))
+    return rows.join(chosen, same, "left_semi").dropDuplicates(["id", "print"]).select("row.*")

@@ -38,8 +38,9 @@ def test_a_site_of_copies_keeps_its_text(spark):
     assert site_style.extract(pages.where("false")).count() == 0
 
 
-@pytest.mark.parametrize("copies", [0, 500])
-def test_shards(spark, copies):
+@pytest.mark.parametrize("copies,cell_rows", [(0, 2_000_000), (500, 2_000_000), (500, 20)])
+def test_shards(spark, monkeypatch, copies, cell_rows):
+    monkeypatch.setattr(shards, "CELL_ROWS", cell_rows)
     texts = odd_texts()[:12] + odd_texts()[13:] + [f"text number {i} " * (i % 17) for i in range(1500)]
     texts += ["a very common text of some length"] * copies
     docs = table(spark, texts)
