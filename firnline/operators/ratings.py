@@ -77,6 +77,23 @@ def dedupe_labels(ratings: DataFrame) -> DataFrame:
                     F.col("first.seq").alias("seq"), "n_repeats"))
 
 
+def reconcile(pages: DataFrame, sheet: DataFrame) -> DataFrame:
+    """Levels of bulletin pages beside those of the stored export, per day, region and band.
+
+    ``pages`` may hold several rows per key and each is compared; ``sheet`` holds one. Rows
+    without a partner stay, with ``status`` 'page only' or 'sheet only'.
+    """
+    keys = ["day", "region", "band"]
+    left = pages.where(F.col("day").isNotNull()).select(
+        *keys, "page_id", F.col("level").alias("page_level"), F.lit(True).alias("on_page"))
+    right = sheet.select(*keys, F.col("level").alias("sheet_level"), F.lit(True).alias("on_sheet"))
+    status = (F.when(F.col("on_sheet").isNull(), "page only").when(F.col("on_page").isNull(), "sheet only")
+              .when(F.col("page_level").isNull() | F.col("sheet_level").isNull(), "unreadable")
+              .when(F.col("page_level") == F.col("sheet_level"), "equal").otherwise("different"))
+    return left.join(right, keys, "full").select(
+        "page_id", *keys, "page_level", "sheet_level", status.alias("status"))
+
+
 def band1_labels(deduped: DataFrame) -> DataFrame:
     """``(region, day, label)``: de-duplicated band-1 levels that are known."""
     return (deduped.where((F.col("band") == 1) & F.col("level").isNotNull())

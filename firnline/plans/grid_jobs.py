@@ -18,6 +18,7 @@ from firnline.operators import align as A
 from firnline.operators import grid as G
 from firnline.operators import profile as P
 from firnline.operators.correlate import correlation_matrix
+from firnline.operators.outages import outages
 from firnline.operators.readings import read_readings, upsert_readings
 from firnline.plans import common as C
 from firnline.session import scratch_path
@@ -45,6 +46,32 @@ READINGS_MERGE_SQL = "WITH " + C.READINGS_CTE + """
 SELECT station_id, metric, ts, value, delivery, loaded_at, reading_id, region FROM readings"""
 
 
+def station_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """When and for how long each station's metric series had no values."""
+    return outages(C.readings(spark, folder))
+
+
+STATION_OUTAGES_SQL = "WITH " + C.READINGS_CTE + """,
+bounds AS (SELECT station_id, metric, min(ts) AS lo, max(ts) AS hi FROM readings GROUP BY ALL),
+known AS (
+  SELECT station_id, metric, ts FROM readings WHERE value IS NOT NULL
+  UNION ALL SELECT station_id, metric, lo - INTERVAL 10 MINUTE FROM bounds
+  UNION ALL SELECT station_id, metric, hi + INTERVAL 10 MINUTE FROM bounds
+),
+gaps AS (
+  SELECT station_id, metric, ts + INTERVAL 10 MINUTE AS start_ts,
+         lead(ts) OVER (PARTITION BY station_id, metric ORDER BY ts) - INTERVAL 10 MINUTE AS end_ts
+  FROM known
+)
+SELECT g.station_id, g.metric, g.start_ts, g.end_ts,
+       CAST(date_diff('minute', g.start_ts, g.end_ts) // 10 + 1 AS BIGINT) AS n_slots,
+       count(r.ts) AS n_null
+FROM gaps g LEFT JOIN readings r
+  ON r.station_id = g.station_id AND r.metric = g.metric AND r.value IS NULL
+     AND r.ts BETWEEN g.start_ts AND g.end_ts
+WHERE g.start_ts <= g.end_ts GROUP BY ALL"""
+
+
 def common_metrics(spark: SparkSession, folder: str, regions: Sequence[str] | None = None) -> DataFrame:
     return P.common_metrics(C.readings(spark, folder), regions)
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firnline.operators.ratings import dedupe_labels, reconcile
+from firnline.plans import common as C
 from firnline.session import scratch_path
 from firnline.sources import bulletins as B
 from firnline.sources import sensor_files as S
@@ -88,6 +90,12 @@ def bulletin_archive_ingest(spark: SparkSession, folder: str) -> DataFrame:
         "page_id", "url", "date_text", "day", "zone", "region", "band", "level")
 
 
+def bulletin_sheet_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the stored rating export and the bulletin pages it came from agree and differ."""
+    pages = B.bulletin_ratings(T.bulletin_pages(spark, folder), T.zones(spark, folder))
+    return reconcile(pages, dedupe_labels(C.ratings(spark, folder)))
+
+
 def ratings_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Wide export of the extracted bulletins: one CSV folder with a header line."""
     wide = B.bulletin_wide(T.bulletin_pages(spark, folder))

@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from firnline.operators import align, models, profile, resample, select
+from firnline.operators import align, models, profile, ratings, resample, select
 from firnline.operators.readings import merge_readings, read_readings, upsert_readings
 from firnline.plans import common, grid_jobs
 from firnline.sources import bulletins, sensor_files, store
@@ -126,3 +126,18 @@ def test_a_second_merge_updates_the_same_table(spark, small):
     path = tempfile.mkdtemp() + "/merged"
     first = grid_jobs.readings_merge(spark, small, path).count()
     assert grid_jobs.readings_merge(spark, small, path).count() == first
+
+
+def test_reconcile_names_every_kind_of_difference(spark):
+    day = dt.date(2015, 1, 5)
+    pages = spark.createDataFrame(
+        [(1, day, "north", 1, 3), (2, day, "north", 1, 2), (1, day, "north", 2, None), (1, day, "south", 1, 4),
+         (3, None, "south", 2, 4)], "page_id long, day date, region string, band int, level int")
+    sheet = spark.createDataFrame(
+        [(day, "north", 1, 3), (day, "north", 2, 2), (day, "south", 2, 1)],
+        "day date, region string, band int, level int")
+    got = {(r.page_id, r.region, r.band): (r.page_level, r.sheet_level, r.status)
+           for r in ratings.reconcile(pages, sheet).collect()}
+    assert got == {(1, "north", 1): (3, 3, "equal"), (2, "north", 1): (2, 3, "different"),
+                   (1, "north", 2): (None, 2, "unreadable"), (1, "south", 1): (4, None, "page only"),
+                   (None, "south", 2): (None, 1, "sheet only")}
