@@ -3,7 +3,7 @@
 The pages of a host are merged into one tree of styles (tags with their classes). A branch that
 shows the same layout and the same content on most pages matters little; such branches are cut
 from every page of the host, as are branches that their markup declares to be menus, adverts
-and the like.
+and the like. Copies of an article count once, and an article itself is never cut.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ ASIDE_NAMES = frozenset(
     "promotion related search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 MAIN = frozenset(["article", "main"])
 
-# Pages on which a branch must be seen, and how much less varied than the pages themselves it
+# Different articles in which a branch must be seen, and how much less varied than the pages themselves it
 # must be, for the tree to judge it.
 LEAST_PAGES = 5
 LEAST_SHARE = 0.3
@@ -99,33 +99,55 @@ def _digest(parts: list[bytes]) -> bytes:
     return blake2b(b"".join(parts), digest_size=8).digest()
 
 
+def article_depth(path: tuple[str, ...]) -> int:
+    """Steps of a style path down to its article, or else main, element; 0 if it has neither."""
+    tags = [style.partition("-")[0] for style in path]
+    return next((tags.index(tag) + 1 for tag in ("article", "main") if tag in tags), 0)
+
+
 def branches(html: bytes) -> tuple[list[dict]]:
-    """Each style path of a page with digests of the layout and of the text below it."""
-    below: dict[tuple[str, ...], tuple[list[bytes], list[bytes]]] = {}
-    for path, _, text in Page(html.decode()).blocks:
+    """Each style path of a page with digests of the layout and of the text below it.
+
+    ``source`` is a digest of the text of the article around the branch, or of the page if there
+    is none; asides are left out everywhere, as they change between copies of an article.
+    """
+    below: dict[tuple[str, ...], tuple[list[bytes], list[bytes]]] = {(): ([], [])}
+    for path, aside, text in Page(html.decode()).blocks:
+        if aside:
+            continue
         shown = _digest([text.encode()])
+        below[()][1].append(shown)
         for depth in range(1, len(path) + 1):
             layout, content = below.setdefault(path[:depth], ([], []))
             layout.append("/".join(path[depth:depth + 1]).encode() + b" ")
             content.append(shown)
     number = lambda parts: int.from_bytes(_digest(parts), "big", signed=True)
-    return ([{"style": "/".join(path), "layout": number(layout), "content": number(content)}
-             for path, (layout, content) in below.items()],)
+    layouts = {path: number(layout) for path, (layout, _) in below.items()}
+    contents = {path: number(content) for path, (_, content) in below.items()}
+
+    def source(path: tuple[str, ...]) -> int:
+        depth = article_depth(path)
+        return contents[path[:depth] if depth < len(path) else ()]
+
+    return ([{"style": "/".join(path), "source": source(path), "layout": layouts[path], "content": contents[path]}
+             for path in below if path],)
 
 
 def unimportant_branches(pages: DataFrame, host: str, html: str) -> DataFrame:
     """``(host, styles)``: the style paths of each host that say little.
 
     The importance of a branch is the entropy of its layouts or of its contents over the
-    host's pages, whichever is higher, as a share of the most it could be: 1 if every page
-    differs, 0 if all agree. It is compared with the importance of whole pages, so a host full
-    of copies keeps its texts. The counts are sums per host and style; no task needs a site's
-    pages together.
+    host's articles, whichever is higher, as a share of the most it could be: 1 if every article
+    differs, 0 if all agree. Copies of an article count once, so what only they share is no
+    boilerplate. The importance is compared with that of whole pages. The counts are sums per
+    host and style; no task needs a site's pages together.
     """
-    read = per_text("branches array<struct<style: string, layout: long, content: long>>", lambda: branches)
+    read = per_text("branches array<struct<style: string, source: long, layout: long, content: long>>",
+                    lambda: branches)
     nodes = pages.select(F.col(host).alias("host"), F.explode(read(F.col(html)).getField("branches")).alias("b"))
-    seen = nodes.select("host", "b.style", F.explode(F.map_from_arrays(
-        F.array(F.lit("layout"), F.lit("content")), F.array("b.layout", "b.content"))).alias("view", "shown"))
+    once = nodes.select("host", "b.*").distinct()
+    seen = once.select("host", "style", F.explode(F.map_from_arrays(
+        F.array(F.lit("layout"), F.lit("content")), F.array("layout", "content"))).alias("view", "shown"))
     counts = seen.groupBy("host", "style", "view", "shown").count()
     spread = counts.groupBy("host", "style", "view").agg(
         F.sum("count").alias("n"), F.sum(F.col("count") * F.log2("count")).alias("s"))
@@ -143,7 +165,7 @@ def main_text(html: str, cut: list[str]) -> str:
     page = Page(html)
     cut_paths = {tuple(style.split("/")) for style in cut}
     within = [(path, text) for path, aside, text in page.blocks if not aside
-              and not any(path[:depth] in cut_paths for depth in range(1, len(path) + 1))]
+              and not any(path[:depth] in cut_paths for depth in range(article_depth(path) + 1, len(path) + 1))]
     marked = [text for path, text in within if any(style.partition("-")[0] in MAIN for style in path)]
     return "\n\n".join(marked or [text for _, text in within])
 

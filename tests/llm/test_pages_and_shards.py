@@ -38,6 +38,20 @@ def test_a_site_of_copies_keeps_its_text(spark):
     assert site_style.extract(pages.where("false")).count() == 0
 
 
+def test_copies_of_an_article_are_no_boilerplate(spark):
+    page = ('<html><body><div class="ad">Buy {i}!</div><div class="x1"><article><p>{text}</p>'
+            '<div class="x7">Call us any time</div></article></div></body></html>')
+    bare = '<html><body><div class="ad">Buy {i}!</div><div id="{post}"><p>{text}</p></div></body></html>'
+    rows = [(f"http://a.example/{i}", page.format(i=i, text="same")) for i in range(5)]
+    rows += [(f"http://b.example/{i}", page.format(i=i, text=f"text {max(i, 80)}")) for i in range(100)]
+    rows += [(f"http://c.example/{i}", bare.format(i=i, post=f"post-{max(i, 6)}", text=f"text {max(i, 6)}"))
+             for i in range(12)]
+    got = {r.url: r.text for r in site_style.extract(spark.createDataFrame(rows, "url string, html string")).collect()}
+    assert all(got[f"http://a.example/{i}"] == "same\n\nCall us any time" for i in range(5))
+    assert all(got[f"http://b.example/{i}"] == f"text {max(i, 80)}" for i in range(100))
+    assert all(got[f"http://c.example/{i}"] == f"text {max(i, 6)}" for i in range(12))
+
+
 @pytest.mark.parametrize("copies,cell_rows", [(0, 2_000_000), (500, 2_000_000), (500, 20)])
 def test_shards(spark, monkeypatch, copies, cell_rows):
     monkeypatch.setattr(shards, "CELL_ROWS", cell_rows)
