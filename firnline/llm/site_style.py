@@ -26,13 +26,21 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
 SELF_CLOSING = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
                 "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 UNREAD = frozenset("head script style noscript template svg math iframe object canvas audio video title".split())
-ASIDE = frozenset("nav footer aside form menu button select textarea dialog".split())
+HEAD = frozenset("base link meta title style script noscript template".split())
+ASIDE = frozenset("nav footer aside menu button select textarea dialog".split())
 ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies "
     "disqus footer masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo "
     "promotion related search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+COMMENTS = frozenset(["comment", "comments", "disqus"])
+# Class names that tell the layout or state of a page, not what the element holds.
+STATE = re.compile(r"(?<!\S)(?:(?:has|with|without|no)[-_]\S*|\S*[-_](?:open|closed|enabled|disabled))(?!\S)")
 MAIN = frozenset(["article", "main"])
 
+# What an element says about the text in it. A form, or a named aside around an article, may
+# also wrap the whole page.
+TEXT, WRAPPED, NAMED_ASIDE, FIRM_ASIDE = range(4)
+
 # Different articles in which a branch must be seen, and how much less varied than the pages themselves it
 # must be, for the tree to judge it.
 LEAST_PAGES = 5
@@ -44,27 +52,47 @@ class Page(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []  # tag, style, aside
-        self.blocks: list[tuple[tuple[str, ...], bool, str]] = []
+        self.open: list[tuple[str, str, int]] = []  # tag, style, kind of text
+        self.found: list[tuple[tuple[str, ...], int, str]] = []
         self.text: list[str] = []
         self.unread = 0
         self.feed(re.sub(r"<[A-Za-z/!][^<>]*\Z", "", html))  # a tag cut off at the end
         self.close()
         self.flush()
+        most = WRAPPED if self.is_wrapped() else TEXT
+        self.blocks = [(path, kind > most, text) for path, kind, text in self.found]
+
+    def is_wrapped(self) -> bool:
+        """Whether the page has its text in a wrapper: more than outside, where no article is."""
+        size = [0, 0]
+        for path, kind, text in self.found:
+            if kind == TEXT and article_depth(path):
+                return False
+            if kind <= WRAPPED:
+                size[kind] += len(text)
+        return size[WRAPPED] > size[TEXT]
 
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
         self.text = []
         if text:
-            self.blocks.append((tuple(style for _, style, _ in self.open),
-                                any(aside for *_, aside in self.open), text))
+            self.found.append((tuple(style for _, style, _ in self.open),
+                               self.open[-1][2] if self.open else TEXT, text))
 
     def pop(self, depth: int) -> None:
         self.flush()
         self.unread -= sum(tag in UNREAD for tag, *_ in self.open[depth:])
         del self.open[depth:]
 
+    def end_head(self, tag: str = "") -> None:
+        """Close a head whose end tag is left out, as text, ``body`` or another ``tag`` of the body begins."""
+        if tag == "body":
+            self.handle_endtag("head")
+        elif self.open and self.open[-1][0] == "head" and tag not in HEAD:
+            self.pop(len(self.open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.end_head(tag)
         if tag in INLINE:
             if tag in ("br", "img"):
                 self.text.append(" ")
@@ -78,10 +106,17 @@ class Page(HTMLParser):
             return
         named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
         in_main = any(t in MAIN for t, *_ in self.open)
-        aside = (tag in ASIDE or tag == "header" and not in_main
-                 or tag not in ("html", "body", *MAIN) and not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", named)))
+        kind = self.open[-1][2] if self.open else TEXT
+        if tag in ASIDE or tag == "header" and not in_main:
+            kind = FIRM_ASIDE
+        elif tag in MAIN:
+            kind = min(kind, WRAPPED) if kind < FIRM_ASIDE else kind
+        elif tag not in ("html", "body"):
+            names = ASIDE_NAMES.intersection(re.split(r"[^a-z]+", STATE.sub("", named))) if named else ()
+            own = NAMED_ASIDE if names else WRAPPED if tag == "form" else TEXT
+            kind = max(kind, own if COMMENTS.isdisjoint(names) else FIRM_ASIDE)
         style = "-".join([tag, *re.findall("[a-z0-9_]+", named)])
-        self.open.append((tag, style, aside))
+        self.open.append((tag, style, kind))
         self.unread += tag in UNREAD
 
     def handle_endtag(self, tag: str) -> None:
@@ -91,6 +126,8 @@ class Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.unread and not data.isspace():
+            self.end_head()
         if not self.unread:
             self.text.append(data)
 

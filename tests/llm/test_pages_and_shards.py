@@ -52,6 +52,22 @@ def test_copies_of_an_article_are_no_boilerplate(spark):
     assert all(got[f"http://c.example/{i}"] == f"text {max(i, 6)}" for i in range(12))
 
 
+@pytest.mark.parametrize("html,text", [
+    ('<body><div class="layout has-sidebar"><article><p>text</article></div>', "text"),
+    ('<body><div class="layout has-sidebar"><p>text</div><p>end', "text\n\nend"),
+    ('<body><div class="sidebar-left"><article><p>a long text</article><div class="ad">Buy</div></div><p>end', "a long text"),
+    ('<body><form id="page"><div class="menu">Home</div><p>text</p></form>', "text"),
+    ('<body><p>some text<form><p>Name</p><input></form>', "some text"),
+    ('<body><article>text</article><div class="related"><article>another long text</article></div>', "text"),
+    ('<body><p>text<ol class="comments"><li><article>Reader with much to say</article></ol>', "text"),
+    ('<head><title>T</title><body><p>text', "text"),
+    ('<head><title>T</title><meta name="x"><p>text', "text"),
+    ('<head><title>T</title>text', "text"),
+])
+def test_elements_around_an_article(html, text):
+    assert site_style.main_text("<!DOCTYPE html><html>" + html, []) == text
+
+
 @pytest.mark.parametrize("copies,cell_rows", [(0, 2_000_000), (500, 2_000_000), (500, 20)])
 def test_shards(spark, monkeypatch, copies, cell_rows):
     monkeypatch.setattr(shards, "CELL_ROWS", cell_rows)
