@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firnline.llm.ngrams import numbered, pair_counts, pairs_of, word_counts
-from firnline.llm.scratch import sample_rows, stored
+from firnline.llm.scratch import stored
 from firnline.llm.texts import per_text, plain_words
 
 # A word (a pair) is modelled by itself if it makes up this share of the corpus. At most
@@ -22,9 +22,6 @@ PAIR_SHARE = 2e-6
 
 DISCOUNT = 0.75
 
-# Documents that the target model is made from; their ids go to every task.
-TARGET_ROWS = 20_000
-
 
 class Models:
     """Target and corpus word-pair models with absolute discounting over one vocabulary.
@@ -64,13 +61,12 @@ class Models:
 
 
 def mark_targets(docs: DataFrame, targets: DataFrame, key: str = "doc_id", to: str = "target") -> DataFrame:
-    """``docs`` with a flag ``to`` on the rows whose key is in ``targets``.
+    """``docs`` with a flag ``to`` on all rows whose key is in ``targets``, as a stored table.
 
-    Of more than :data:`TARGET_ROWS` keys about as many are taken, by a hash. The corpus model
-    always counts every document.
+    The texts are joined once, however often they are counted afterwards.
     """
-    chosen = sample_rows(targets.select(key).distinct(), key, TARGET_ROWS).withColumn(to, F.lit(True))
-    return docs.join(F.broadcast(chosen), key, "left")
+    chosen = targets.select(key).distinct().withColumn(to, F.lit(True))
+    return stored(docs.join(chosen.hint("shuffle_hash"), key, "left"), "marked")
 
 
 def fit(docs: DataFrame, target: Column, text: str = "text") -> Models:

@@ -80,6 +80,11 @@ def test_domain_models(spark):
     assert got[0].domain.n_words == 0 and got[0].domain.difference is None
 
 
+def test_every_target_document_is_marked(spark):
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.lit("snow").alias("text"))
+    assert domain_score.mark_targets(docs, docs.where("doc_id >= 5000")).where("target").count() == 25_000
+
+
 def test_domain_models_of_an_empty_corpus(spark):
     docs = table(spark, ["x"])
     models = domain_score.fit(docs.where("doc_id < 0"), F.lit(True))
