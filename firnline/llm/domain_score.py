@@ -7,88 +7,91 @@ under the corpus model: the lower, the more it reads like the target.
 
 from __future__ import annotations
 
-import numpy as np
+from math import log
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firnline.llm.ngrams import numbered, pair_counts, pairs_of, word_counts
+from firnline.llm.ngrams import corpus_counts, text_counts
 from firnline.llm.scratch import stored
-from firnline.llm.texts import per_text, plain_words
 
-# A word (a pair) is modelled by itself if it makes up this share of the corpus. At most
-# 1 / share words or pairs can do so, which bounds the models whatever the corpus size.
-WORD_SHARE = 1e-5
-PAIR_SHARE = 2e-6
+# Occurrences in the corpus from which on a word or a pair is modelled by itself.
+LEAST_COUNT = 2
 
 DISCOUNT = 0.75
 
+# The two models and the counts they are made from.
+COUNTS = {"target": "n_flagged", "corpus": "n"}
+
 
-class Models:
+class Models(NamedTuple):
     """Target and corpus word-pair models with absolute discounting over one vocabulary.
 
-    Column 0 of every array belongs to the target model, column 1 to the corpus model; row 0
-    stands for all words outside the vocabulary.
+    ``weights`` is a stored table ``(key, target, corpus, target_rest, corpus_rest)``. For a word
+    it has the log of its probability against that of an unknown word, and of the share left to
+    followers without a pair of their own; for a pair, the log of what the pair adds to that.
+    ``unknown`` has the log probability of all words outside the vocabulary by model.
     """
 
-    def __init__(self, words: list[bytes], counts: np.ndarray, totals: np.ndarray,
-                 pairs: np.ndarray, pair_counts: np.ndarray):
-        self.numbers = {w: i + 1 for i, w in enumerate(words)}
-        counts = np.vstack([totals - counts.sum(0), counts]).astype(float)
-        self.word = np.log((counts + 1) / (totals + len(counts)))
-        order = np.argsort(pairs)
-        self.pairs, kept = pairs[order], np.maximum(pair_counts[order] - DISCOUNT, 0)
-        first, second = self.pairs >> 32, self.pairs & 0xFFFFFFFF
-        seen = np.maximum(counts, 1)
-        used = np.stack([np.bincount(first, kept[:, c], len(counts)) for c in (0, 1)], 1)
-        rest = np.clip(1 - used / seen, 1e-6, 1)
-        self.rest = np.log(rest)
-        backoff = rest[first] * np.exp(self.word[second])
-        self.gain = np.log(kept / seen[first] + backoff) - np.log(backoff)
-
-    def losses(self, text: bytes) -> tuple[int, float | None, float | None]:
-        """Number of words and mean loss per word, in nats, under either model."""
-        words = plain_words(text)
-        if not words:
-            return 0, None, None
-        ids = numbered(words, self.numbers)
-        total = self.word[ids].sum(0) + self.rest[ids[:-1]].sum(0)
-        if len(self.pairs):
-            wanted = pairs_of(ids)
-            at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
-            total = total + self.gain[at[self.pairs[at] == wanted]].sum(0)
-        target, corpus = (-total / len(words)).tolist()
-        return len(words), target, corpus
+    weights: DataFrame
+    unknown: dict[str, float]
 
 
 def mark_targets(docs: DataFrame, targets: DataFrame, key: str = "doc_id", to: str = "target") -> DataFrame:
-    """``docs`` with a flag ``to`` on all rows whose key is in ``targets``, as a stored table.
-
-    The texts are joined once, however often they are counted afterwards.
-    """
+    """``docs`` with a flag ``to`` on all rows whose key is in ``targets``."""
     chosen = targets.select(key).distinct().withColumn(to, F.lit(True))
-    return stored(docs.join(chosen.hint("shuffle_hash"), key, "left"), "marked")
+    return docs.join(chosen.hint("shuffle_hash"), key, "left")
 
 
 def fit(docs: DataFrame, target: Column, text: str = "text") -> Models:
     """Count all of ``docs``; rows where ``target`` holds (not null) are the target collection."""
-    words = stored(word_counts(docs, target, text), "words")
-    totals = np.array([n or 0 for n in words.agg(F.sum("n_flagged"), F.sum("n")).first()], float)
-    frequent = words.where(F.col("n") >= max(2.0, WORD_SHARE * totals[1])).toArrow().sort_by("word")
-    vocabulary = frequent["word"].to_pylist()
-    pairs = (pair_counts(docs, target, vocabulary, text)
-             .where(F.col("n") >= max(2.0, PAIR_SHARE * totals[1])).toArrow())
-    column = lambda table, name: table[name].to_numpy().astype(np.int64)
-    both = lambda table: np.stack([column(table, "n_flagged"), column(table, "n")], 1)
-    return Models(vocabulary, both(frequent), totals,
-                  column(pairs, "first") << 32 | column(pairs, "second"), both(pairs))
+    counts = stored(corpus_counts(docs, target, text).where(F.col("second").isNull() | (F.col("n") >= LEAST_COUNT)),
+                    "counts")
+    words, pairs = counts.where("second is null"), counts.where("second is not null")
+    known = F.col("n") >= LEAST_COUNT
+    sums = words.agg(F.count_if(known).alias("words"), *[
+        F.coalesce(F.sum(value), F.lit(0)).alias(name) for model, n in COUNTS.items()
+        for name, value in ((model, F.col(n)), (f"{model}_rare", F.when(~known, F.col(n))))]).first()
+    size = {model: sums[model] + sums["words"] + 1 for model in COUNTS}
+    unknown = {model: log((sums[f"{model}_rare"] + 1) / size[model]) for model in COUNTS}
+
+    kept = {model: F.greatest(F.col(n) - DISCOUNT, F.lit(0.0)) for model, n in COUNTS.items()}
+    used = pairs.groupBy(F.col("first").alias("key")).agg(*[F.sum(kept[m]).alias(f"{m}_used") for m in COUNTS])
+    seen = {model: F.greatest(F.col(n), F.lit(1)) for model, n in COUNTS.items()}
+    rest = {m: F.greatest(1 - F.coalesce(f"{m}_used", F.lit(0.0)) / seen[m], F.lit(1e-6)) for m in COUNTS}
+    vocabulary = stored(words.where(known).join(used, "key", "left").select(
+        "key", *[seen[m].alias(f"{m}_seen") for m in COUNTS], *[rest[m].alias(f"{m}_rest") for m in COUNTS],
+        *[((F.col(n) + 1) / size[m]).alias(m) for m, n in COUNTS.items()]), "vocabulary")
+
+    before = vocabulary.select(F.col("key").alias("first"), *[f"{m}_{c}" for m in COUNTS for c in ("seen", "rest")])
+    after = vocabulary.select(F.col("key").alias("second"), *COUNTS)
+    backoff = {m: F.col(f"{m}_rest") * F.col(m) for m in COUNTS}
+    gains = pairs.join(before, "first").join(after, "second").select(
+        "key", *[F.log(kept[m] / F.col(f"{m}_seen") / backoff[m] + 1).alias(m) for m in COUNTS],
+        *[F.lit(0.0).alias(f"{m}_rest") for m in COUNTS])
+    single = vocabulary.select("key", *[(F.log(m) - unknown[m]).alias(m) for m in COUNTS],
+                               *[F.log(f"{m}_rest").alias(f"{m}_rest") for m in COUNTS])
+    return Models(stored(single.unionByName(gains), "weights"), unknown)
 
 
 def score(docs: DataFrame, models: Models, text: str = "text", to: str = "domain") -> DataFrame:
     """``docs`` with a struct ``to``: ``n_words``, ``target_loss``, ``corpus_loss``, ``difference``.
 
-    Losses are null for a text without words.
+    Losses are in nats per word, and null for a text without words. The words and pairs of each
+    text are joined with the models, so neither has to fit into a task. Copies of a text are
+    summed up together and divided by their number, which is that of their last words.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-    of = per_text("n_words long, target_loss double, corpus_loss double", lambda: shared.value.losses)
-    return docs.withColumn(to, of(F.col(text))).withColumn(to, F.col(to).withField(
-        "difference", F.col(to)["target_loss"] - F.col(to)["corpus_loss"]))
+    text_id = F.xxhash64(F.col(text).cast("binary"))
+    found = text_counts(docs, text_id, text).join(models.weights.hint("shuffle_hash"), "key", "left")
+    sums = found.groupBy("text_id", "n_words").agg(F.sum(F.col("n") - F.col("followed")).alias("copies"), *[
+        F.coalesce(F.sum(F.col("n") * F.col(m) + F.col("followed") * F.col(f"{m}_rest")), F.lit(0.0)).alias(m)
+        for m in COUNTS])
+    losses = {m: -(F.col(m) / F.col("copies") / F.col("n_words") + models.unknown[m]) for m in COUNTS}
+    scores = stored(sums.select("text_id", F.struct(
+        "n_words", *[losses[m].alias(f"{m}_loss") for m in COUNTS],
+        (losses["target"] - losses["corpus"]).alias("difference")).alias(to)), "scores")
+    none = F.struct(F.lit(0).cast("long").alias("n_words"), *[
+        F.lit(None).cast("double").alias(c) for c in ("target_loss", "corpus_loss", "difference")])
+    return (docs.withColumn("text_id", text_id).join(scores, "text_id", "left").drop("text_id")
+            .withColumn(to, F.coalesce(to, none)))

@@ -1,9 +1,12 @@
-"""Word and word-pair counts of a corpus, split by a flag of its documents."""
+"""Word and word-pair counts of a corpus and of its single texts.
+
+Words and pairs go by 64-bit keys, so that tables of any size can be joined on them.
+"""
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -15,66 +18,77 @@ from firnline.llm.texts import plain_words
 # Texts split into words at a time.
 CHUNK_ROWS = 1024
 
+PAIR_FACTOR = np.int64(0x1E3779B97F4A7C15)
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[list[bytes]], list[bool]]]:
-    """Words and flags of the documents in each batch, some rows at a time."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, CHUNK_ROWS):
-            texts, flags = (c.to_pylist() for c in batch.slice(start, CHUNK_ROWS).columns)
-            yield [plain_words(t or b"") for t in texts], flags
-
-
-def _flagged(docs: DataFrame, text: str, flag: Column) -> DataFrame:
-    return docs.select(F.col(text).cast("binary"), F.coalesce(flag, F.lit(False)))
 
+class WordKeys(dict):
+    """Keys of words, each worked out once."""
 
-def word_counts(docs: DataFrame, flag: Column, text: str = "text") -> DataFrame:
-    """``(word binary, n, n_flagged)``: occurrences in all documents and in the flagged ones."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for docs_words, flags in _chunks(batches):
-            every, flagged = Counter(), Counter()
-            for words, marked in zip(docs_words, flags):
-                every.update(words)
-                if marked:
-                    flagged.update(words)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(every), pa.binary()), pa.array(list(every.values()), pa.int64()),
-                 pa.array([flagged[w] for w in every], pa.int64())], ["word", "n", "n_flagged"])
+    def __missing__(self, word: bytes) -> int:
+        key = self[word] = int.from_bytes(blake2b(word, digest_size=8).digest(), "little", signed=True)
+        return key
 
-    rows = _flagged(docs, text, flag).mapInArrow(count, "word binary, n long, n_flagged long")
-    return rows.groupBy("word").agg(F.sum("n").alias("n"), F.sum("n_flagged").alias("n_flagged"))
+    def of(self, text: bytes | None) -> np.ndarray:
+        words = plain_words(text or b"")
+        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
 
-def numbered(words: list[bytes], numbers: dict[bytes, int]) -> np.ndarray:
-    """Vocabulary numbers of words; a word outside the vocabulary is number 0."""
-    return np.fromiter((numbers.get(w, 0) for w in words), np.int64, len(words))
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Keys of word pairs; the product wraps around."""
+    return first * PAIR_FACTOR + second
 
 
-def pairs_of(ids: np.ndarray) -> np.ndarray:
-    """One integer for each two neighbouring words."""
-    return ids[:-1] << 32 | ids[1:]
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarray], pa.RecordBatch]]:
+    """The words of each text in the first column, some rows at a time, and those rows."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, CHUNK_ROWS):
+            rows, keys = batch.slice(start, CHUNK_ROWS), WordKeys()
+            yield [keys.of(text) for text in rows.column(0).to_pylist()], rows
+
+
+def corpus_counts(docs: DataFrame, flag: Column, text: str = "text") -> DataFrame:
+    """``(key, first, second, n, n_flagged)``: occurrences of every word and every pair of
+    neighbouring words in all documents and in the flagged ones. ``second`` is null for a word."""
+    def tally(first: np.ndarray, second: np.ndarray | None, marks: np.ndarray) -> pa.RecordBatch:
+        keys, at, place, n = np.unique(first if second is None else pair_keys(first, second),
+                                       return_index=True, return_inverse=True, return_counts=True)
+        flagged = np.bincount(place[marks], minlength=len(keys))
+        after = pa.nulls(len(keys), pa.int64()) if second is None else pa.array(second[at])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(keys), pa.array(first[at]), after, pa.array(n), pa.array(flagged)],
+            ["key", "first", "second", "n", "n_flagged"])
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts, rows in _chunks(batches):
+            flags = np.array(rows.column(1).to_pylist(), bool)
+            yield tally(np.concatenate(texts), None, np.repeat(flags, [len(t) for t in texts]))
+            yield tally(np.concatenate([t[:-1] for t in texts]), np.concatenate([t[1:] for t in texts]),
+                        np.repeat(flags, [max(len(t) - 1, 0) for t in texts]))
 
-def pair_counts(docs: DataFrame, flag: Column, vocabulary: list[bytes], text: str = "text") -> DataFrame:
-    """``(first, second, n, n_flagged)`` of neighbouring words, by their numbers from 1 on.
+    rows = docs.select(F.col(text).cast("binary"), F.coalesce(flag, F.lit(False))).mapInArrow(
+        count, "key long, first long, second long, n long, n_flagged long")
+    return rows.groupBy("key").agg(F.first("first").alias("first"), F.first("second").alias("second"),
+                                   F.sum("n").alias("n"), F.sum("n_flagged").alias("n_flagged"))
 
-    ``vocabulary`` has to be of bounded size, as every task gets it. Pairs with a word outside
-    it are left out.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast({w: i + 1 for i, w in enumerate(vocabulary)})
 
+def text_counts(docs: DataFrame, text_id: Column, text: str = "text") -> DataFrame:
+    """``(text_id, n_words, key, n, followed)``: each word and pair of each text with its
+    occurrences, and how many of them another word follows (for a pair, all count as followed)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for docs_words, flags in _chunks(batches):
-            pairs = [pairs_of(numbered(words, shared.value)) for words in docs_words]
-            marks = np.repeat(np.array(flags, bool), [len(p) for p in pairs])
-            keys, place, n = np.unique(np.concatenate(pairs), return_inverse=True, return_counts=True)
-            flagged = np.bincount(place[marks], minlength=len(keys))
-            known = (keys >> 32 > 0) & (keys & 0xFFFFFFFF > 0)
+        for texts, rows in _chunks(batches):
+            found = []
+            for words in texts:
+                keys, n = np.unique(words, return_counts=True)
+                pairs, n_pairs = np.unique(pair_keys(words[:-1], words[1:]), return_counts=True)
+                followed = n - (keys == words[-1]) if len(words) else n
+                found.append((np.concatenate([keys, pairs]), np.concatenate([n, n_pairs]),
+                              np.concatenate([followed, n_pairs])))
+            sizes = [len(keys) for keys, *_ in found]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[known]), pa.array(n[known]), pa.array(flagged[known])],
-                ["pair", "n", "n_flagged"])
+                [pa.array(np.repeat(rows.column(1).to_numpy(), sizes)),
+                 pa.array(np.repeat([len(words) for words in texts], sizes)),
+                 *(pa.array(np.concatenate(column)) for column in zip(*found))],
+                ["text_id", "n_words", "key", "n", "followed"])
 
-    rows = _flagged(docs, text, flag).mapInArrow(count, "pair long, n long, n_flagged long")
-    summed = rows.groupBy("pair").agg(F.sum("n").alias("n"), F.sum("n_flagged").alias("n_flagged"))
-    return summed.select(F.shiftright("pair", 32).alias("first"),
-                         F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF)).alias("second"), "n", "n_flagged")
+    return docs.select(F.col(text).cast("binary"), text_id).mapInArrow(
+        count, "text_id long, n_words long, key long, n long, followed long")

@@ -49,29 +49,30 @@ def test_toxicity_without_labels(spark):
 def test_counts_equal_plain_counting(spark):
     docs = table(spark, odd_texts())
     words = [plain_words((t or "").encode()) for t in odd_texts()]
-    marked = F.col("doc_id") % 3 == 0
-    got = {bytes(r.word): (r.n, r.n_flagged) for r in ngrams.word_counts(docs, marked).collect()}
-    every = sum(words, [])
-    assert got == {w: (every.count(w), sum(ws.count(w) for ws in words[::3])) for w in set(every)}
-    vocabulary = sorted(got)[:6]
-    pairs = {(r["first"], r.second): r.n for r in ngrams.pair_counts(docs, marked, vocabulary).collect()}
+    keys = ngrams.WordKeys()
     expected = {}
-    for ws in words:
-        for pair in zip(ws, ws[1:]):
-            if set(pair) <= set(vocabulary):
-                key = tuple(vocabulary.index(w) + 1 for w in pair)
-                expected[key] = expected.get(key, 0) + 1
-    assert pairs == expected
+    for i, ws in enumerate(words):
+        for item in [(keys[w], None) for w in ws] + [(keys[u], keys[w]) for u, w in zip(ws, ws[1:])]:
+            n, flagged = expected.get(item, (0, 0))
+            expected[item] = n + 1, flagged + (i % 3 == 0)
+    got = ngrams.corpus_counts(docs, F.col("doc_id") % 3 == 0).collect()
+    assert {(r["first"], r.second): (r.n, r.n_flagged) for r in got} == expected and len(got) == len(expected)
 
 
 def test_domain_models(spark):
     docs = table(spark, odd_texts() + ["the ridge holds deep snow and wind slab today"] * 30)
     models = domain_score.fit(docs, F.col("text").contains("snow"))
-    words = sorted(models.numbers, key=models.numbers.get)
-    assert np.exp(models.word).sum(0) == pytest.approx([1, 1])
-    gains = dict(zip(models.pairs.tolist(), models.gain))
-    for u in range(len(words) + 1):  # the followers of every word have probability 1 in all
-        chance = sum(np.exp(models.rest[u] + models.word[w] + gains.get(u << 32 | w, 0)) for w in range(len(words) + 1))
+    weights = {r.key: np.array(r[1:]) for r in models.weights.collect()}
+    unknown = np.array([models.unknown["target"], models.unknown["corpus"]])
+    every = {w for t in odd_texts() + ["the ridge holds deep snow and wind slab today"] for w in plain_words((t or "").encode())}
+    keys = ngrams.WordKeys()
+    words = np.array([keys[w] for w in every if keys[w] in weights])
+    word = np.array([weights[w][:2] for w in words])
+    assert np.exp(unknown) + np.exp(word + unknown).sum(0) == pytest.approx([1, 1])
+    none = np.zeros(4)
+    for u in words:  # the followers of every word have probability 1 in all
+        gains = np.array([weights.get(k, none)[:2] for k in ngrams.pair_keys(np.full(len(words), u), words).tolist()])
+        chance = np.exp(weights[u][2:]) * (np.exp(unknown) + np.exp(word + unknown + gains).sum(0))
         assert chance == pytest.approx([1, 1], abs=2e-2)
     got = domain_score.score(docs, models).collect()
     snow = [r.domain.difference for r in got if r.text and "snow" in r.text]
@@ -80,6 +81,17 @@ def test_domain_models(spark):
     assert got[0].domain.n_words == 0 and got[0].domain.difference is None
 
 
+def test_rare_words_of_a_large_corpus_are_modelled(spark):
+    docs = table(spark, ["common " * 400_000, "a rare pair", "a rare pair", "a rare pair"])
+    models = domain_score.fit(docs, F.col("doc_id") > 0)
+    a, rare = ngrams.WordKeys().of(b"a rare")
+    keys = {r.key for r in models.weights.collect()}
+    assert {int(rare), int(ngrams.pair_keys(np.array([a]), rare)[0])} <= keys
+    got = domain_score.score(docs, models).orderBy("doc_id").collect()
+    assert [r.domain.n_words for r in got] == [400_000, 3, 3, 3]
+    assert got[1].domain == got[2].domain and got[1].domain.difference < 0 < got[0].domain.difference
+
+
 def test_every_target_document_is_marked(spark):
     docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.lit("snow").alias("text"))
     assert domain_score.mark_targets(docs, docs.where("doc_id >= 5000")).where("target").count() == 25_000
