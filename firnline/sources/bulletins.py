@@ -8,7 +8,7 @@ element over the tag tokens that follow its start.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firnline.functions.ratings import band_char, digit_level, parse_day, strip_detail
@@ -119,37 +119,37 @@ def list_links(html: Column, root: str = ARCHIVE_ROOT) -> Column:
 
 
 def _links_by_url(pages: DataFrame, root: str) -> DataFrame:
-    """Links of each URL over all its successful fetches.
+    """``(source_url, position, target_url)``: links of each URL over all its successful fetches.
 
     The latest fetch comes first, with its positions; links that stood only in earlier fetches
-    follow, each once, so repeated fetches of an unchanged page give one set of links.
+    follow, each once, so repeated fetches of an unchanged page give one set of links. Only the
+    latest fetch and one row per different link leave the tasks that read the pages.
     """
     ok = pages.where(F.col("status") == 200).select(
         "url", "fetched_at", "page_id", list_links(F.col("html"), root).alias("links"))
-    fetches = F.sort_array(F.collect_list(F.struct("fetched_at", "page_id", "links")), asc=False)
-    every = F.transform("fetches", lambda fetch: fetch["links"])
-    latest = F.col("fetches")[0]["links"]
-    return (ok.groupBy("url").agg(fetches.alias("fetches"))
-            .select("url", F.concat(latest, F.array_except(F.flatten(every), latest)).alias("links")))
+    latest = (ok.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id", "links")).alias("fetch"))
+              .select("url", "fetch.fetched_at", "fetch.page_id", F.posexplode("fetch.links").alias("pos", "link")))
+    every = (ok.select("url", "fetched_at", "page_id", F.posexplode("links").alias("pos", "link"))
+             .groupBy("url", "link").agg(F.max(F.struct("fetched_at", "page_id", (-F.col("pos")).alias("back"))).alias("seen"))
+             .select("url", "seen.fetched_at", "seen.page_id", (-F.col("seen.back")).alias("pos"), "link"))
+    earlier = every.join(latest.select("url", "link"), ["url", "link"], "left_anti")
+    listed = latest.withColumn("gone", F.lit(False)).unionByName(earlier.withColumn("gone", F.lit(True)))
+    order = Window.partitionBy("url").orderBy("gone", F.desc("fetched_at"), F.desc("page_id"), "pos", "link")
+    return listed.select(F.col("url").alias("source_url"), F.row_number().over(order).alias("position"),
+                         F.col("link").alias("target_url"))
 
 
 def archive_links(pages: DataFrame, root: str = ARCHIVE_ROOT, skip_first: int = 2) -> DataFrame:
     """Two-hop link walk: the archive top page's list links (without the first ``skip_first``),
     then the list links of every stored page those links point to.
 
-    Links are extracted per page in the scan; only the small link arrays are grouped.
+    Links are extracted per page in the scan; only the links are grouped.
     """
     links = _links_by_url(pages, root)
-    hop1 = (links.where(F.col("url") == root)
-            .select(F.col("url").alias("source_url"), F.posexplode("links").alias("pos", "target_url"))
-            .where(F.col("pos") >= skip_first)
-            .select(F.lit(1).alias("hop"), "source_url", (F.col("pos") + 1).alias("position"),
-                    "target_url"))
-    targets = hop1.select(F.col("target_url").alias("url")).distinct()
-    hop2 = (links.join(targets, "url", "left_semi")
-            .select(F.col("url").alias("source_url"), F.posexplode("links").alias("pos", "target_url"))
-            .select(F.lit(2).alias("hop"), "source_url", (F.col("pos") + 1).alias("position"),
-                    "target_url"))
+    hop1 = (links.where((F.col("source_url") == root) & (F.col("position") > skip_first))
+            .select(F.lit(1).alias("hop"), "*"))
+    targets = hop1.select(F.col("target_url").alias("source_url")).distinct()
+    hop2 = links.join(targets, "source_url", "left_semi").select(F.lit(2).alias("hop"), "*")
     stored = pages.select(F.col("url").alias("target_url")).distinct().withColumn("stored", F.lit(True))
     return (hop1.unionByName(hop2).join(stored, "target_url", "left")
             .select(F.col("hop").cast("int").alias("hop"), "source_url",

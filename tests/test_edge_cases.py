@@ -76,6 +76,12 @@ def test_links_of_every_fetch_count(spark):
     assert got == {(1, 3, "s1"), (2, 1, "d1"), (2, 2, "d2"), (2, 3, "gone")}
 
 
+def test_fetches_of_a_url_are_not_gathered(spark, capsys):
+    schema = "page_id long, url string, status int, fetched_at timestamp_ntz, html string"
+    bulletins.archive_links(spark.createDataFrame([], schema)).explain()
+    assert "collect_list" not in capsys.readouterr().out
+
+
 def test_only_numbers_are_values(spark):
     texts = {"1,5": 1.5, "-0.25": -0.25, "7": 7.0, "1e2": 100.0, "NaN": None, "Infinity": None, "1.5f": None,
              "2d": None, "---": None, "": None, None: None}
