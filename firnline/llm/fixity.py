@@ -1,7 +1,7 @@
 """Fixity audit of archived web records by Merkle trees.
 
-Records of an archive file are hashed; the hashes of an offset range make up the hash of a tree
-node, and those of neighbouring ranges the hash of their parent. Two replicas are compared from
+Records of an archive file are hashed; the offsets and hashes of the records in a range make up the
+hash of a tree node, and the numbers and hashes of neighbouring ranges that of their parent. Two replicas are compared from
 the roots down, and only below nodes that differ.
 """
 
@@ -71,7 +71,8 @@ def audit(first: DataFrame, second: DataFrame) -> DataFrame:
     width, end = LEAF_BYTES, levels[0].agg(F.max("node")).first()[0] or 0
     scale = LEAF_BYTES
     while True:
-        level = (levels[-1].withColumn("part", F.struct("node", "digest"))
+        placed = F.concat_ws(":", F.col("node").cast("string"), "digest").alias("digest")
+        level = (levels[-1].withColumn("part", F.struct("node", placed))
                  .groupBy("replica", "archive", F.floor(F.col("node") / scale).alias("node"))
                  .agg(F.sum("length").alias("length"), _hash_of("part").alias("digest")))
         levels.append(stored(level, "nodes"))

@@ -111,3 +111,11 @@ def test_fixity_audit_finds_every_fault(spark):
     assert got == {p: "altered" for p in altered} | {p: "missing in second" for p in lost}
     assert set(r.fault for r in fixity.audit(other, archive).collect()) == {"altered", "missing in first"}
     assert fixity.audit(archive.where("false"), archive.where("false")).count() == 0
+
+
+def test_fixity_audit_finds_a_moved_record(spark):
+    rows = [(0, 0, 10, b"first"), (0, 10, 10, b"second"), (0, 90_000, 10, b"third")]
+    first, second = (spark.createDataFrame(r, "archive long, offset long, length long, record binary")
+                     for r in (rows, [rows[0], (0, 15, 10, b"second"), rows[2]]))
+    assert {(r.offset, r.fault) for r in fixity.audit(first, second).collect()} == {
+        (10, "missing in second"), (15, "missing in first")}
