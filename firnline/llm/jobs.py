@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firnline.llm import (byte_pairs, decontaminate, domain_score, quality_rules, secret_scan, shards, simhash,
-                          site_style, toxicity)
+from firnline.llm import (byte_pairs, decontaminate, divergence, domain_score, quality_rules, secret_scan, shards,
+                          simhash, site_style, toxicity, vantage)
 from firnline.sources.tables import read_table
 
 
@@ -100,3 +100,15 @@ def quality_likeness(spark: SparkSession, folder: str) -> DataFrame:
     good = read_table(spark, folder, "labels").where("quality = 1")
     models = domain_score.fit(domain_score.mark_targets(docs, good), F.col("target"))
     return domain_score.score(docs, models).select("doc_id", "domain.*")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest rows of every hundredth vector, by exact search."""
+    rows = read_table(spark, folder, "embeddings")
+    found = vantage.nearest(rows, F.col("vec_id") % 100 == 0, keep=10, factor=1.0)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("distance").alias("score"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the words of each source differ from those of the other sources of its language."""
+    return divergence.audit(read_table(spark, folder, "documents"), k=200)
