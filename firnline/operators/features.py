@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firnline.functions.grid import CUTOFF, split_by_day
@@ -198,8 +198,11 @@ def label_join(design: DataFrame) -> DataFrame:
     return design.select("region", "day", "split", "label")
 
 
-def features_array(names: Sequence[str]):
-    """The named feature columns as one ``array<double>`` column, in the given order."""
+def features_array(names: Sequence[str] | str) -> Column:
+    """The named feature columns as one ``array<double>`` column, in the given order; a
+    single name means a column that holds such an array already."""
+    if isinstance(names, str):
+        return col(names)
     return F.array(*[col(n).cast("double") for n in names])
 
 

@@ -27,7 +27,8 @@ from firnline.operators.features import col, features_array
 
 SEED = 10
 VAR_SMOOTHING = 1e-9
-REGION_THREADS = 4
+REGION_THREADS = 8
+TASK_ROWS = 20_000
 
 
 # --- Gaussian naive Bayes ---------------------------------------------------------------------
@@ -103,9 +104,14 @@ def _indexed(df: DataFrame, labels: list[int]) -> DataFrame:
 
 def fit_per_region(design: DataFrame, feature_cols: Sequence[str],
                    build: Callable[[int, int], object], model_dir: str | None = None,
-                   prepare: Callable[[DataFrame], DataFrame] | None = None) -> list[RegionFit]:
+                   prepare: Callable[[DataFrame], DataFrame] | None = None,
+                   in_order: bool = False) -> list[RegionFit]:
     """Fit ``build(n_rows, n_classes)`` on each region's training rows; save each model under
-    ``model_dir/<region>`` when given."""
+    ``model_dir/<region>`` when given.
+
+    With ``in_order`` each region's rows are dealt to tasks of about ``TASK_ROWS`` and sorted there, so
+    that random forests draw the same rows however the design was partitioned.
+    """
     data = vectors(design, feature_cols)
     if prepare is not None:
         data = prepare(data)
@@ -118,6 +124,9 @@ def fit_per_region(design: DataFrame, feature_cols: Sequence[str],
         if len(labels) < 2:
             return RegionFit(row["region"], labels, None)
         rows = _indexed(train.where(F.col("region") == row["region"]), labels)
+        if in_order:
+            values = vector_to_array("features")
+            rows = rows.repartition(-(-row["n"] // TASK_ROWS), F.xxhash64(values)).sortWithinPartitions("day", values)
         model = build(int(row["n"]), len(labels)).fit(rows)
         if model_dir:
             model.write().overwrite().save(f"{model_dir}/{row['region']}")
@@ -127,28 +136,28 @@ def fit_per_region(design: DataFrame, feature_cols: Sequence[str],
         return list(pool.map(fit_one, sorted(vocab, key=lambda r: r["region"])))
 
 
+def predict_rows(rows: DataFrame, fit: RegionFit, out: str = "prediction") -> DataFrame:
+    """``rows`` with an MLlib vector ``features``, scored by one model; its class index is mapped back
+    to the level."""
+    if fit.model is None:
+        return rows.withColumn(out, F.lit(fit.labels[0]).cast("int"))
+    level = F.element_at(F.array(*[F.lit(v) for v in fit.labels]), F.col("prediction").cast("int") + 1)
+    return fit.model.transform(rows).withColumn(out, level.cast("int"))
+
+
 def predict_per_region(design: DataFrame, feature_cols: Sequence[str], fits: Sequence[RegionFit],
                        split: str | None = "test",
                        prepare: Callable[[DataFrame], DataFrame] | None = None,
                        out: str = "prediction") -> DataFrame:
     """``(region, day, split, label, <out>)`` for the chosen split, each region scored by its own
-    model; the MLlib class index is mapped back to the level."""
+    model."""
     data = vectors(design, feature_cols)
     if prepare is not None:
         data = prepare(data)
     if split is not None:
         data = data.where(F.col("split") == split)
-    parts = []
-    for fit in fits:
-        rows = data.where(F.col("region") == fit.region)
-        if fit.model is None:
-            pred = rows.withColumn(out, F.lit(fit.labels[0]))
-        else:
-            scored = fit.model.transform(rows)
-            level = F.element_at(F.array(*[F.lit(v) for v in fit.labels]),
-                                 F.col("prediction").cast("int") + 1)
-            pred = scored.withColumn(out, level)
-        parts.append(pred.select("region", "day", "split", "label", F.col(out).cast("int").alias(out)))
+    parts = [predict_rows(data.where(F.col("region") == fit.region), fit, out)
+             .select("region", "day", "split", "label", out) for fit in fits]
     if not parts:
         return design.sparkSession.createDataFrame(
             [], f"region string, day date, split string, label int, {out} int")
