@@ -22,8 +22,11 @@ def quality_verdicts(spark: SparkSession, folder: str, policy: str = "v1") -> Da
     rows = quality_rules.ledger(read_table(spark, folder, "documents"))
     failed = F.col("quality.failed")
     base = quality_rules.passes(failed, "base")
-    return rows.select("doc_id", "quality.*", (~base).alias("base_failed"),
-                       (base & quality_rules.passes(failed, policy)).alias("kept"))
+    first = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    others = [name for name in rows.schema["quality"].dataType.names if name not in first]
+    return rows.select("doc_id", *[f"quality.{name}" for name in first], (~base).alias("base_failed"),
+                       (base & quality_rules.passes(failed, policy)).alias("kept"),
+                       *[f"quality.{name}" for name in others])
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
