@@ -50,6 +50,12 @@ def daily_values(readings: DataFrame, agg: str = "mean") -> DataFrame:
                     F.min("day").over(region).alias("first"), F.max("day").over(region).alias("last")))
 
 
+def before(daily: DataFrame, day: dt.date) -> DataFrame:
+    """Daily values as they were known when ``day`` began."""
+    region = Window.partitionBy("region")
+    return (daily.where(F.col("day") < F.lit(day)).withColumn("last", F.max("day").over(region)))
+
+
 def _split(day: Column, cutoff: dt.date | None) -> Column:
     return F.lit("all") if cutoff is None else split_by_day(day, cutoff)
 

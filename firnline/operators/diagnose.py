@@ -3,7 +3,7 @@ probability plot, residual against features, and variance inflation of the desig
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from statistics import NormalDist
 
 import numpy as np
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from firnline.functions.stats import safe_corr
-from firnline.operators.features import col
+from firnline.operators.features import col, features_array
 
 MAX_LAG = 20
 
@@ -118,40 +118,52 @@ def residual_feature_correlation(train_rows: DataFrame, feature_cols: Sequence[s
         F.count("*").alias("n"), safe_corr(F.col("residual").cast("double"), "value").alias("r"))
 
 
-def _vif(feature_cols: Sequence[str]):
-    names = list(feature_cols)
+def _merged(parts: pd.DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
+    """Row count, means and sums of centred products of all parts together (Chan, Golub and LeVeque
+    1983). Means are taken into account part by part, so large means cost no digits."""
+    n, mean, products = 0, 0.0, 0.0
+    for more, other, centred in parts[["n", "mean", "products"]].itertuples(index=False):
+        step = other - mean
+        products = products + centred.reshape(len(other), -1) + np.outer(step, step) * n * more / (n + more)
+        mean, n = mean + step * more / (n + more), n + more
+    return n, mean, products
 
-    def compute(pdf: pd.DataFrame) -> pd.DataFrame:
-        x = pdf[[f"f{j}" for j in range(len(names))]].to_numpy(dtype=float)
-        n, p = x.shape
-        out = []
-        ones = np.ones((n, 1))
-        for j in range(p):
-            y = x[:, j]
-            sst = float(((y - y.mean()) ** 2).sum())
-            others = np.hstack([np.delete(x, j, axis=1), ones])
-            coef, *_ = np.linalg.lstsq(others, y, rcond=None)
-            ssr = float(((y - others @ coef) ** 2).sum())
-            r2 = 1.0 - ssr / sst if sst > 0 else 1.0
-            out.append(1.0 / (1.0 - r2) if r2 < 1.0 - 1e-12 else np.nan)
-        mu = x.mean(axis=0)
-        cov = np.cov(x, rowvar=False, bias=True).reshape(p, p)
-        if p and np.linalg.matrix_rank(cov) == p:
-            out.append(float(1.0 + mu @ np.linalg.solve(cov, mu)))
-        else:
-            out.append(np.nan)
-        return pd.DataFrame({"region": pdf["region"].iloc[0], "feature": names + ["const"], "vif": out})
 
-    return compute
+def _inflation(mean: np.ndarray, covariance: np.ndarray) -> list[float]:
+    """Variance inflation of each feature and of the constant; NaN where the others explain it fully."""
+    out = []
+    for j, variance in enumerate(np.diag(covariance)):
+        rest = np.delete(np.delete(covariance, j, 0), j, 1)
+        with_rest = np.delete(covariance[j], j)
+        explained = with_rest @ np.linalg.pinv(rest, rcond=1e-12, hermitian=True) @ with_rest
+        left = 1 - explained / variance if variance > 0 else 0.0
+        out.append(1 / left if left > 1e-12 else np.nan)
+    full = len(mean) and np.linalg.matrix_rank(covariance, hermitian=True) == len(mean)
+    return [*out, 1 + mean @ np.linalg.solve(covariance, mean) if full else np.nan]
 
 
 def variance_inflation(train_rows: DataFrame, feature_cols: Sequence[str]) -> DataFrame:
     """VIF of each feature (1 / (1 - R^2) against the other features and a constant) and of the
-    constant (1 + mu' S^-1 mu); null where the fit is exact or S is singular. One task per
-    region holds that region's training days (bounded by the calendar)."""
-    # positional column names: names with dots would be read as struct fields
-    renamed = train_rows.select("region", *[col(c).cast("double").alias(f"f{j}")
-                                            for j, c in enumerate(feature_cols)])
-    return renamed.groupBy("region").applyInPandas(
-        _vif(feature_cols), "region string, feature string, vif double") \
-        .withColumn("vif", F.when(~F.isnan("vif"), F.col("vif")))
+    constant (1 + mu' S^-1 mu); null where the fit is exact or S is singular.
+
+    Each task adds up one small matrix of products per region, and only these are brought together.
+    """
+    names = list(feature_cols)
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for region, rows in batch.groupby("region"):
+                x = np.stack(rows["x"])
+                centred = x - x.mean(axis=0)
+                yield pd.DataFrame({"region": [region], "n": [len(x)], "mean": [x.mean(axis=0)],
+                                    "products": [(centred.T @ centred).ravel()]})
+
+    def compute(parts: pd.DataFrame) -> pd.DataFrame:
+        n, mean, products = _merged(parts)
+        return pd.DataFrame({"region": parts["region"].iloc[0], "feature": [*names, "const"],
+                             "vif": _inflation(mean, products / n)})
+
+    parts = train_rows.select("region", features_array(names).alias("x")).mapInPandas(
+        add_up, "region string, n long, mean array<double>, products array<double>")
+    return (parts.groupBy("region").applyInPandas(compute, "region string, feature string, vif double")
+            .withColumn("vif", F.when(~F.isnan("vif"), F.col("vif"))))

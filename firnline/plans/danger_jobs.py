@@ -251,6 +251,93 @@ def model_setup_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return compare_setups(core_daily(spark, folder), C.labels(spark, folder))
 
 
+# --- what the forecasts are worth -----------------------------------------------------------------
+
+def backtest(daily: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(region, winter, n_train, n_test, accuracy, repeat_accuracy)``.
+
+    Winter ``w`` runs from August of that year to July of the next. Its forest knows only what was
+    read and rated before it began; nothing after it is looked at.
+    """
+    first, last = daily.agg(F.min("day"), F.max("day")).first()
+    winters = range(first.year, last.year + 1) if first else ()
+    seasons = []
+    for winter in winters:
+        start = dt.date(winter, 8, 1)
+        rows, refused = design(D.before(daily, start.replace(year=winter + 1)), labels, cutoff=start)
+        seasons.append(rows.withColumn("region", _part(F.lit(winter))))
+    if not seasons:
+        return daily.sparkSession.createDataFrame(
+            [], "region string, winter int, n_train long, n_test long, accuracy double, repeat_accuracy double")
+    rows = reduce(DataFrame.unionByName, seasons)
+    both = F.count_distinct("split").alias("splits")
+    rows = cut_lineage(rows.join(rows.groupBy("region").agg(both).where("splits = 2"), "region", "left_semi"))
+    test = F.col("split") == "test"
+    # the level of the day before follows the metrics of that day
+    yesterday = F.get("features", F.lit(len(MODELLED_METRICS)))
+    repeats = rows.groupBy("region").agg(
+        F.count_if(~test).alias("n_train"), F.count_if(test).alias("n_test"),
+        F.avg(F.when(test, (F.col("label") == yesterday).cast("double"))).alias("repeat_accuracy"))
+    right = _mllib(M.random_forest())(rows).where(test).groupBy("region").agg(_accuracy().alias("accuracy"))
+    return _region_and_part(right.join(repeats, "region"), "winter").select(
+        "region", "winter", "n_train", "n_test", "accuracy", "repeat_accuracy")
+
+
+def season_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every past winter forecast from earlier winters only, beside repeating yesterday's level."""
+    return backtest(core_daily(spark, folder), C.labels(spark, folder))
+
+
+def transfer(rows: DataFrame) -> DataFrame:
+    """``(model_region, test_region, n_test, accuracy, baseline_accuracy)``: the forest of every region on
+    the test rows of every region. The baseline is the commonest training level of the model's region."""
+    fits = M.fit_per_region(rows, FEATURES, M.random_forest(), in_order=True)
+    test = M.vectors(rows.where("split = 'test'"), FEATURES)
+    scored = [M.predict_rows(test, fit).select(F.lit(fit.region).alias("model_region"), F.col("region").alias("test_region"),
+                                               "label", "prediction") for fit in fits]
+    empty = test.where("false").select(F.col("region").alias("model_region"), F.col("region").alias("test_region"),
+                                       "label", F.col("label").alias("prediction"))
+    counts = rows.where("split = 'train'").groupBy("region", "label").agg(F.count("*").alias("n"))
+    common = counts.groupBy(F.col("region").alias("model_region")).agg(
+        (-F.max(F.struct("n", (-F.col("label")).alias("level")))["level"]).alias("common"))
+    return (reduce(DataFrame.unionByName, scored, empty).join(common, "model_region")
+            .groupBy("model_region", "test_region").agg(
+                F.count("*").alias("n_test"), _accuracy().alias("accuracy"),
+                F.avg((F.col("label") == F.col("common")).cast("double")).alias("baseline_accuracy")))
+
+
+def region_transfer(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the model of one region also works in the others."""
+    return transfer(cut_lineage(autoregressive_features(spark, folder)))
+
+
+def contribution(rows: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """``(region, metric, n_test, accuracy_all, accuracy_without, loss, position)``: test accuracy that a
+    region's forest loses without one metric at any lag. Lagged danger levels count as a metric."""
+    names = [*metrics, "lagged level"]
+    both = rows.groupBy("region").agg(F.count_distinct("split").alias("splits")).where("splits = 2")
+    parts = rows.join(both, "region", "left_semi").select(
+        "region", "day", "split", "label", "features", F.explode(F.sequence(F.lit(0), F.lit(len(names)))).alias("left_out"))
+    parts = cut_lineage(parts.select(
+        _part(F.col("left_out")).alias("region"), "day", "split", "label",
+        # no feature has the number len(names), so that part keeps them all
+        F.filter("features", lambda _, i: i % len(names) != F.col("left_out")).alias("features")))
+    right = _mllib(M.random_forest())(parts).where("split = 'test'").groupBy("region").agg(
+        F.count("*").alias("n_test"), _accuracy().alias("accuracy"))
+    scores = _region_and_part(right, "left_out")
+    full = scores.where(F.col("left_out") == len(names)).select("region", F.col("accuracy").alias("accuracy_all"))
+    most = D.Window.partitionBy("region").orderBy(F.desc("loss"), "metric")
+    return (scores.where(F.col("left_out") < len(names)).join(full, "region")
+            .select("region", F.get(F.lit(names), F.col("left_out")).alias("metric"), "n_test", "accuracy_all",
+                    F.col("accuracy").alias("accuracy_without"), (F.col("accuracy_all") - F.col("accuracy")).alias("loss"))
+            .withColumn("position", F.row_number().over(most)))
+
+
+def metric_contribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Which weather variables the forecast of each region really needs."""
+    return contribution(cut_lineage(autoregressive_features(spark, folder)), MODELLED_METRICS)
+
+
 # --- one model of all regions ---------------------------------------------------------------------
 
 def fit_pooled(rows: DataFrame, model_dir: str) -> DataFrame:

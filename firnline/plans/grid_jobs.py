@@ -97,7 +97,7 @@ def region_grid_build(spark: SparkSession, folder: str) -> DataFrame:
     dense = C.grid(spark, folder).dense()
     path = scratch_path(spark, "grid")
     store.write_table(dense, path, ["region"])
-    return store.read_stored(spark, path).select("region", "metric", "ts", "station_id", "value")
+    return store.read_stored(spark, path, dense.schema).select("region", "metric", "ts", "station_id", "value")
 
 
 REGION_GRID_BUILD_SQL = "WITH " + C.GRID_CTE + """

@@ -8,6 +8,7 @@ training days (before 2017-08-01) and score the test days.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,13 +21,15 @@ from firnline.operators import features as X
 from firnline.operators import models as M
 from firnline.operators import resample as S
 from firnline.operators import svm as V
-from firnline.operators.profile import MODELLED_METRICS, daily_aggregate
+from firnline.operators.profile import MODELLED_METRICS, daily_aggregate, empty_metric_check
 from firnline.operators.select import consensus_ranking, rfe_ranking as rfe
 from firnline.plans import common as C
 from firnline.session import cut_lineage, scratch_path
 from firnline.sources import store
 from firnline.sources import tables as T
 
+log = logging.getLogger(__name__)
+
 MIN_LAG, MAX_LAG = 1, 3
 PREDICTION_COLUMNS = ("region", "day", "label", "prediction")
 
@@ -151,27 +154,43 @@ def smote_nc(spark: SparkSession, folder: str, k_neighbors: int = S.K_NEIGHBOURS
     return S.smote_nc(rows, X.design_features(rows), k_neighbors, seed)
 
 
-def region_dataset_build(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
-    """Training (oversampled with SMOTE) and test tables of every region:
+def region_dataset_build(spark: SparkSession, folder: str, regions: Sequence[str] | None = None,
+                         metrics: Sequence[str] = MODELLED_METRICS, min_lag: int = MIN_LAG, max_lag: int = MAX_LAG,
+                         include_label_lags: bool = False, oversample: bool = True, strict: bool = False) -> DataFrame:
+    """Training and test tables of every region (or of some):
     ``(region, split, day, label, is_synthetic, features)``.
 
-    With ``strict`` a region with a modelled metric that has no value in its training or test
-    period is refused with an error, as the empty-metric check demands; by default such a
-    metric enters the design as its split mean (z = 0).
+    With ``oversample`` the training rows are oversampled with SMOTE, and a region with too few days
+    of a level for it is left out, test rows included. With ``strict`` a region is left out if a
+    metric has no value in its training or test period; by default such a metric enters the design
+    as its split mean (z = 0). The log names the regions that are left out.
     """
-    if strict:
-        from firnline.operators.profile import empty_metric_check
-        empty = empty_metric_check(C.grid(spark, folder)).select("region").distinct().collect()
-        if empty:
-            raise ValueError("regions without data for a modelled metric: "
-                             + ", ".join(sorted(r["region"] for r in empty)))
-    rows = design(spark, folder)
+    rows = design(spark, folder, metrics, min_lag, max_lag, include_label_lags)
     names = X.design_features(rows)
-    train = S.smote(rows, names).withColumn("split", F.lit("train"))
-    test = rows.where(F.col("split") == "test").select(
-        "region", "day", "label", F.lit(False).alias("is_synthetic"),
-        X.features_array(names).alias("features"), "split")
-    return train.unionByName(test).select("region", "split", "day", "label", "is_synthetic", "features")
+    if regions is not None:
+        rows = rows.where(F.col("region").isin(list(regions)))
+    if strict:
+        empty = empty_metric_check(C.grid(spark, folder), metrics).select("region").distinct()
+        rows = _without(rows, empty, "a metric has no value in its training or test period")
+    if oversample:
+        few = rows.select("region").distinct().join(
+            S.class_balance(rows).groupBy("region").agg(F.every("enough").alias("enough")).where("enough"),
+            "region", "left_anti")
+        rows = _without(rows, few, "too few training days of a level to oversample")
+    plain = rows.select("region", "day", "label", F.lit(False).alias("is_synthetic"),
+                        X.features_array(names).alias("features"), "split")
+    if oversample:
+        train = S.smote(rows, names).withColumn("split", F.lit("train"))
+        plain = train.unionByName(plain.where("split = 'test'"))
+    return plain.select("region", "split", "day", "label", "is_synthetic", "features")
+
+
+def _without(rows: DataFrame, refused: DataFrame, reason: str) -> DataFrame:
+    """``rows`` without the refused regions (a few), which the log names with the reason."""
+    names = sorted(r["region"] for r in refused.collect())
+    for name in names:
+        log.warning("region %s is left out: %s", name, reason)
+    return rows.where(~F.col("region").isin(names))
 
 
 def multi_region_dataset_build(spark: SparkSession, folder: str) -> DataFrame:
@@ -300,7 +319,7 @@ def danger_model_job(spark: SparkSession, folder: str) -> DataFrame:
     preds = _fit_and_predict(spark, folder, M.random_forest(100, 4), "danger-forest")[0]
     path = scratch_path(spark, "danger-predictions")
     store.write_table(preds, path, ["region"])
-    return store.read_stored(spark, path).select(*PREDICTION_COLUMNS)
+    return store.read_stored(spark, path, preds.schema).select(*PREDICTION_COLUMNS)
 
 
 def _svm_predictions(rows: DataFrame, features, c: float, name: str, spark: SparkSession) -> DataFrame:

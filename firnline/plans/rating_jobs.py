@@ -21,7 +21,7 @@ def rating_sheet_ingest(spark: SparkSession, folder: str) -> DataFrame:
     ratings = C.ratings(spark, folder)
     path = scratch_path(spark, "ratings")
     store.write_table(ratings, path, ["region"])
-    return store.read_stored(spark, path).select(*RATING_COLUMNS)
+    return store.read_stored(spark, path, ratings.schema).select(*RATING_COLUMNS)
 
 
 RATING_SHEET_INGEST_SQL = "WITH " + C.RATINGS_CTE + """

@@ -22,9 +22,10 @@ def sensor_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
     does not parse are written to a quarantine table beside it."""
     lines = T.sensor_lines(spark, folder)
     root = scratch_path(spark, "sensor-ingest")
-    store.write_table(S.parse_sensor_lines(lines), f"{root}/readings", ["delivery"])
+    readings = S.parse_sensor_lines(lines)
+    store.write_table(readings, f"{root}/readings", ["delivery"])
     store.write_table(S.quarantined_lines(lines), f"{root}/quarantine")
-    return store.read_stored(spark, f"{root}/readings").select(*SENSOR_READING_COLUMNS)
+    return store.read_stored(spark, f"{root}/readings", readings.schema).select(*SENSOR_READING_COLUMNS)
 
 
 _SENSOR_NAMES_SQL = """
@@ -86,7 +87,7 @@ def bulletin_archive_ingest(spark: SparkSession, folder: str) -> DataFrame:
     ratings = B.bulletin_ratings(T.bulletin_pages(spark, folder), T.zones(spark, folder))
     path = scratch_path(spark, "bulletin-ratings")
     store.write_table(ratings, path, ["region"])
-    return store.read_stored(spark, path).select(
+    return store.read_stored(spark, path, ratings.schema).select(
         "page_id", "url", "date_text", "day", "zone", "region", "band", "level")
 
 

@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
@@ -28,14 +29,18 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     writer.parquet(path)
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_stored(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The table at ``path``. ``schema`` is needed for a partitioned one: the values of partition
+    columns are folder names, and without it a name such as ``08`` would become a number."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path)
 
 
 # --- tables that are upserted into ----------------------------------------------------------------
 # The rows lie in ``data/<slice>=<value>/version=<id>``; the log names the version of each slice
 # that counts. An upsert writes new versions first and then logs them in a single file, so a run
-# that stops in between leaves the table as it was, and readers never see half an upsert.
+# that stops in between leaves the table as it was, and readers never see half an upsert. An empty
+# table in ``columns`` holds the names and types, since partition columns are folder names elsewhere.
 
 def _versions(spark: SparkSession, path: str) -> dict[str, tuple[int, str]]:
     """The step and version that count for each slice; empty if there is no table yet."""
@@ -50,8 +55,12 @@ def _versions(spark: SparkSession, path: str) -> dict[str, tuple[int, str]]:
 
 
 def _read_slices(spark: SparkSession, path: str, slice_by: str, versions: dict[str, tuple[int, str]]) -> DataFrame:
+    columns = spark.read.parquet(f"{path}/columns")
+    if not versions:
+        return columns
     folders = [f"{path}/data/{slice_by}={value}/version={version}" for value, (_, version) in sorted(versions.items())]
-    return spark.read.option("basePath", f"{path}/data").parquet(*folders).drop("version")
+    return (spark.read.schema(columns.schema).option("basePath", f"{path}/data").parquet(*folders)
+            .select(*columns.columns))
 
 
 def read_slices(spark: SparkSession, path: str, slice_by: str, only: Sequence[str] | None = None) -> DataFrame:
@@ -70,6 +79,7 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, slice_by: str, pa
     values, as text); only slices that the updates touch are read and written anew, whole, so a
     row may move between the partitions of its slice.
     """
+    updates.limit(0).write.mode("ignore").parquet(f"{path}/columns")
     touched = [r[0] for r in updates.select(slice_by).distinct().collect()]
     if not touched:
         return

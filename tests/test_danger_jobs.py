@@ -194,6 +194,41 @@ def test_setups_share_their_rows(spark, folder):
     assert got["allgaeu", 1].n_train == got["allgaeu", 2].n_train + 1 > got["allgaeu", 5].n_train
 
 
+def test_backtest_knows_only_the_past(spark, folder):
+    tables, labels = J.core_daily(spark, folder), C.labels(spark, folder)
+    got = {(r.region, r.winter): r for r in J.backtest(tables, labels).collect()}
+    assert set(got) == {("allgaeu", 2017), ("ammergau", 2017)}  # chiemgau lacks LF from then on
+    rows = J.autoregressive_features(spark, folder).collect()
+    for (region, _), r in got.items():
+        test = [x for x in rows if x.region == region and x.split == "test"]
+        assert (r.n_test, r.n_train) == (len(test), sum(x.region == region for x in rows) - len(test))
+        assert r.repeat_accuracy == pytest.approx(np.mean([x.label == x.features[10] for x in test]))
+        assert r.accuracy > 0.5
+    known = J.D.before(tables, dt.date(2017, 9, 1)).collect()
+    assert max(r.day for r in known) == {r["last"] for r in known}.pop() == dt.date(2017, 8, 31)
+
+
+def test_transfer_and_contribution(spark, folder):
+    rows = J.cut_lineage(J.autoregressive_features(spark, folder, metrics=("HS", "LT"), lags=(1, 2)))
+    held = rows.collect()
+    test = {name: [r for r in held if (r.region, r.split) == (name, "test")] for name in REGIONS}
+    moved = {(r.model_region, r.test_region): r for r in J.transfer(rows).collect()}
+    assert set(moved) == {(a, b) for a in REGIONS for b in REGIONS}
+    for (model, other), r in moved.items():
+        train = [x.label for x in held if (x.region, x.split) == (model, "train")]
+        common = max(sorted(set(train)), key=train.count)
+        assert r.n_test == len(test[other]) and r.accuracy > 0.6
+        assert r.baseline_accuracy == pytest.approx(np.mean([x.label == common for x in test[other]]))
+
+    lost = J.contribution(rows.where("region <> 'chiemgau'"), ("HS", "LT")).collect()
+    for region in REGIONS[:2]:
+        found = sorted((r for r in lost if r.region == region), key=lambda r: r.position)
+        assert [r.position for r in found] == [1, 2, 3] and {r.metric for r in found} == {"HS", "LT", "lagged level"}
+        assert found[0].metric == "HS" and found[0].loss > 0.05  # snow depth tells the next day's level
+        assert {r.accuracy_all for r in found} == {moved[region, region].accuracy}
+        assert all(r.loss == pytest.approx(r.accuracy_all - r.accuracy_without) for r in found)
+
+
 @pytest.mark.parametrize("block_rows", [8192, 13])
 def test_neighbours_in_blocks_equal_brute_force(spark, monkeypatch, block_rows):
     monkeypatch.setattr(neighbours, "BLOCK_ROWS", block_rows)

@@ -3,10 +3,12 @@
 import datetime as dt
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from firnline.operators import align, models, profile, ratings, resample, select
+from firnline.operators.diagnose import variance_inflation
 from firnline.operators.readings import merge_readings, read_readings, upsert_readings
 from firnline.plans import common, grid_jobs
 from firnline.sources import bulletins, sensor_files, store
@@ -147,3 +149,31 @@ def test_reconcile_names_every_kind_of_difference(spark):
     assert got == {(1, "north", 1): (3, 3, "equal"), (2, "north", 1): (2, 3, "different"),
                    (1, "north", 2): (None, 2, "unreadable"), (1, "south", 1): (4, None, "page only"),
                    (None, "south", 2): (None, 1, "sheet only")}
+
+
+def test_stored_tables_keep_types_and_may_be_empty(spark):
+    stations = spark.createDataFrame([("1", "r", 1)], "station_id string, region string, station_rank int")
+    rows = spark.createDataFrame([reading(1, 2.0, "08", 1), reading(2, 3.0, "2012", 1, month=10)], RECORDS)
+    path = f"{tempfile.mkdtemp(prefix='firnline-types-')}/readings"
+    upsert_readings(spark, rows.where("false"), stations, path)
+    assert read_readings(spark, path).count() == 0
+    upsert_readings(spark, rows, stations, path)
+    got = read_readings(spark, path)
+    assert dict(got.dtypes)["delivery"] == "string"
+    assert {r.delivery for r in got.collect()} == {"08", "2012"}
+    table = rows.select("delivery", "value")
+    store.write_table(table, f"{path}-plain", ["delivery"])
+    assert {r.delivery for r in store.read_stored(spark, f"{path}-plain", table.schema).collect()} == {"08", "2012"}
+
+
+def test_variance_inflation_of_dependent_features(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(90, 3)) + 50
+    rows = [("r", *map(float, v), float(v[0] + v[1]), 7.0) for v in x]
+    table = spark.createDataFrame(rows, "region string, a double, b double, c double, d double, e double").repartition(5)
+    got = {r.feature: r.vif for r in variance_inflation(table, list("abcde")).collect()}
+    assert [got[name] for name in ("a", "b", "d", "e", "const")] == [None] * 5
+    others = np.column_stack([x[:, :2], np.ones(90)])
+    left = x[:, 2] - others @ np.linalg.lstsq(others, x[:, 2], rcond=None)[0]
+    assert got["c"] == pytest.approx(x[:, 2].var() / left.var(), rel=1e-6)
+    assert variance_inflation(table.where("false"), ["a"]).count() == 0

@@ -16,6 +16,7 @@ from firnline.operators import models as M
 from firnline.operators import resample as S
 from firnline.operators import select as R
 from firnline.operators import svm as V
+from firnline.plans import grid_jobs as GJ
 from firnline.plans import model_jobs as MJ
 
 
@@ -291,3 +292,17 @@ def test_rfe_and_consensus_laws(spark):
     assert [r.position for r in top] == list(range(1, 11))
     assert all(top[i].avg_rank <= top[i + 1].avg_rank for i in range(9))
     assert "v0-1" in {r.feature for r in top}
+
+
+def test_region_datasets_leave_refused_regions_out(spark, small, caplog):
+    every = MJ.region_dataset_build(spark, small, oversample=False, metrics=("HS", "LT"), max_lag=2)
+    assert not every.where("is_synthetic OR size(features) <> 4").count()
+    balance = S.class_balance(MJ.design(spark, small, ("HS", "LT"), 1, 2)).collect()
+    refused = {r.region for r in balance if not r.enough}
+    kept = MJ.region_dataset_build(spark, small, metrics=("HS", "LT"), max_lag=2)
+    for region, splits in kept.groupBy("region").agg(F.count_distinct("split")).collect():
+        assert region not in refused and splits == 2
+    assert all(f"region {name} is left out: too few training days" in caplog.text for name in refused)
+    strict = MJ.region_dataset_build(spark, small, oversample=False, strict=True)
+    named = {r.region for r in GJ.empty_metric_check(spark, small).select("region").distinct().collect()}
+    assert not named & {r.region for r in strict.select("region").distinct().collect()}
