@@ -16,10 +16,10 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from firnline.functions.grid import GRID_END, GRID_START, SLOTS_PER_DAY, slot_in_day, slot_ts, ts_lit
+from firnline.functions.grid import GRID_END, GRID_START, SLOTS_PER_DAY, STEP_MINUTES, slot_in_day, slot_ts, ts_lit
 from firnline.sources.tables import station_regions
 
 
@@ -125,3 +125,27 @@ def time_slice(grid: Grid, from_date: dt.date, to_date: dt.date, metrics: list[s
     values = grid.values.where(F.col("metric").isin(list(metrics))
                                & F.col("ts").between(ts_lit(lo), ts_lit(hi)))
     return Grid(sources=sources, values=values, start=lo, end=hi)
+
+
+def rolling_mean(grid: Grid, n: int) -> DataFrame:
+    """``(region, metric, ts, rolling_mean)`` for every slot: the mean of the values in it and the
+    ``n - 1`` slots before it, null if there are none.
+
+    The mean changes only where a value enters the window or leaves it. Running sums are taken over
+    these changes alone, and the stretch up to the next change is then written out slot by slot.
+    """
+    step = F.expr(f"INTERVAL {STEP_MINUTES} MINUTES")
+    enter = grid.observed().select("region", "metric", "ts", "value", F.lit(1).alias("n"))
+    leave = enter.select("region", "metric", F.timestamp_add("MINUTE", F.lit(n * STEP_MINUTES), "ts").alias("ts"),
+                         -F.col("value"), F.lit(-1)).where(F.col("ts") <= ts_lit(grid.end))
+    start = grid.sources.select("region", "metric", ts_lit(grid.start), F.lit(0.0), F.lit(0))
+    changes = (enter.union(leave).union(start).groupBy("region", "metric", "ts")
+               .agg(F.sum("value").alias("value"), F.sum("n").alias("n")))
+    in_order = Window.partitionBy("region", "metric").orderBy("ts")
+    total, count = F.sum("value").over(in_order), F.sum("n").over(in_order)
+    last = F.coalesce(F.lead("ts").over(in_order) - step, ts_lit(grid.end))
+    stretches = changes.select("region", "metric", "ts", last.alias("last"),
+                               F.when(count > 0, total / count).alias("rolling_mean"))
+    tasks = stretches.sparkSession.sparkContext.defaultParallelism
+    return (stretches.repartition(tasks, F.xxhash64("region", "metric", "ts"))
+            .select("region", "metric", F.explode(F.sequence("ts", "last", step)).alias("ts"), "rolling_mean"))

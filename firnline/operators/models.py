@@ -20,6 +20,7 @@ from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier,
                                        LogisticRegression, MultilayerPerceptronClassifier,
                                        OneVsRest, RandomForestClassifier)
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import Vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -208,9 +209,43 @@ def gradient_boosting(rounds: int = 20, depth: int = 3) -> Callable[[int, int],
         classifier=GBTClassifier(maxIter=rounds, maxDepth=depth, seed=SEED))
 
 
-def mlp(hidden: Sequence[int] = (5, 10), n_features: int = 0, max_iter: int = 200
+def mlp(hidden: Sequence[int] = (5, 10), n_features: int = 0, max_iter: int = 200, start: Vector | None = None
         ) -> Callable[[int, int], object]:
-    """Feed-forward network: hidden layers of 5 then 10 units, softmax over the levels."""
+    """Feed-forward network: hidden layers of 5 then 10 units, softmax over the levels. Training goes on
+    from the weights ``start``, if given."""
     return lambda n, k: MultilayerPerceptronClassifier(
         featuresCol="features", labelCol="label_idx", layers=[n_features, *hidden, k],
-        seed=SEED, maxIter=max_iter)
+        seed=SEED, maxIter=max_iter, **({} if start is None else {"initialWeights": start}))
+
+
+def fit_mlp_in_stages(train: DataFrame, held_out: DataFrame, feature_cols: Sequence[str], model_dir: str,
+                      stages: int = 4, iterations: int = 50) -> tuple[list[RegionFit], DataFrame, DataFrame]:
+    """A network per region, trained on from its last weights in every stage.
+
+    Returns the fits of the last stage, the training losses ``(region, stage, iteration, loss)`` and the
+    losses on the held-out rows ``(region, stage, n, loss)``. Regions train side by side.
+    """
+    spark = train.sparkSession
+    regions = sorted(r["region"] for r in train.select("region").distinct().collect())
+
+    def run(region: str) -> tuple[list[RegionFit], list[tuple], list[DataFrame]]:
+        rows = train.where(F.col("region") == region)
+        weights, losses, held = None, [], []
+        for stage in range(1, stages + 1):
+            fits = fit_per_region(rows, feature_cols, mlp((5, 10), len(feature_cols), iterations, weights), model_dir,
+                                  in_order=True)
+            if fits[0].model is None:
+                break
+            weights = fits[0].model.weights
+            losses += [(region, stage, i, float(loss))
+                       for i, loss in enumerate(fits[0].model.summary().objectiveHistory, 1)]
+            held.append(log_loss(held_out, feature_cols, fits).withColumn("stage", F.lit(stage)))
+        return fits, losses, held
+
+    with ThreadPoolExecutor(max_workers=REGION_THREADS) as pool:
+        done = list(pool.map(run, regions))
+    losses = spark.createDataFrame([row for _, rows, _ in done for row in rows],
+                                   "region string, stage int, iteration int, loss double")
+    none = spark.createDataFrame([], "region string, stage int, n long, loss double")
+    held = reduce(DataFrame.unionByName, [part for *_, parts in done for part in parts], none)
+    return [fit for fits, *_ in done for fit in fits], losses, held

@@ -314,10 +314,8 @@ def rolling_mean_rows(spark: SparkSession, folder: str, n: int = 10) -> DataFram
     """Trailing mean over the last ``n`` slots of each sliced series (one value suffices)."""
     if n not in (10, 50, 100, 1000):
         raise ValueError("n must be one of 10, 50, 100, 1000")
-    sliced = time_slice(spark, folder)
-    w = Window.partitionBy("region", "metric").orderBy("ts").rowsBetween(1 - n, 0)
-    return sliced.select("region", "metric", "ts", F.lit(n).cast("int").alias("n"),
-                         F.avg("value").over(w).alias("rolling_mean"))
+    sliced = G.time_slice(C.grid(spark, folder), SLICE_FROM, SLICE_TO, list(SLICE_METRICS))
+    return G.rolling_mean(sliced, n).select("region", "metric", "ts", F.lit(n).alias("n"), "rolling_mean")
 
 
 ROLLING_MEAN_ROWS_SQL = "WITH " + C.GRID_CTE + """,

@@ -371,23 +371,18 @@ def fit_voting(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fit_mlp(spark: SparkSession, folder: str) -> DataFrame:
-    """Network with hidden layers of 5 and 10 units per region. A fifth of the training days
-    (chosen by a hash of the day) is held out; the per-iteration training loss and the
-    held-out loss are written beside the saved models."""
+    """Network with hidden layers of 5 and 10 units per region, trained in stages. A fifth of the
+    training days (chosen by a hash of the day) is held out; the training loss of every iteration
+    and the held-out loss of every stage are written beside the saved models."""
     rows = design(spark, folder)
     names = X.design_features(rows)
+    train = rows.where(F.col("split") == "train")
     held = (F.abs(F.xxhash64("region", "day")) % 5) == 0
-    fit_rows = rows.where(~((F.col("split") == "train") & held))
-    fits = M.fit_per_region(fit_rows, names, M.mlp((5, 10), len(names)),
-                            scratch_path(spark, "models-mlp"))
-    history = [(f.region, i + 1, float(v)) for f in fits if f.model is not None
-               for i, v in enumerate(f.model.summary().objectiveHistory)]
-    losses = spark.createDataFrame(history, "region string, iteration int, loss double")
+    fits, losses, held_out = M.fit_mlp_in_stages(train.where(~held), train.where(held), names,
+                                                 scratch_path(spark, "models-mlp"))
     store.write_table(losses, scratch_path(spark, "mlp-loss"))
-    held_out = M.log_loss(rows.where((F.col("split") == "train") & held), names, fits)
     store.write_table(held_out, scratch_path(spark, "mlp-held-out-loss"))
-    preds = M.predict_per_region(rows, names, fits, "test")
-    return preds.select(*PREDICTION_COLUMNS)
+    return M.predict_per_region(rows, names, fits, "test").select(*PREDICTION_COLUMNS)
 
 
 def model_coefficients(spark: SparkSession, folder: str) -> DataFrame:

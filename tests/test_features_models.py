@@ -3,6 +3,7 @@ NumPy computations and the laws each job promises."""
 
 import datetime as dt
 import math
+import tempfile
 from statistics import NormalDist
 
 import numpy as np
@@ -306,3 +307,20 @@ def test_region_datasets_leave_refused_regions_out(spark, small, caplog):
     strict = MJ.region_dataset_build(spark, small, oversample=False, strict=True)
     named = {r.region for r in GJ.empty_metric_check(spark, small).select("region").distinct().collect()}
     assert not named & {r.region for r in strict.select("region").distinct().collect()}
+
+
+def test_network_trains_on_from_its_last_weights(spark):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(300, 2))
+    rows = [("r", dt.date(2015, 1, 1) + dt.timedelta(days=i), "train", 1 + int(a > 0) + int(b > 0), float(a), float(b))
+            for i, (a, b) in enumerate(x)]
+    rows.append(("single", dt.date(2015, 1, 1), "train", 2, 0.0, 0.0))
+    table = spark.createDataFrame(rows, "region string, day date, split string, label int, a double, b double")
+    held = F.dayofmonth("day") % 5 == 0
+    fits, losses, held_out = M.fit_mlp_in_stages(table.where(~held), table.where(held), ["a", "b"],
+                                                 tempfile.mkdtemp(), stages=3, iterations=15)
+    by_stage = {k: [r.loss for r in losses.where(F.col("stage") == k).orderBy("iteration").collect()] for k in (1, 2, 3)}
+    for k in (2, 3):  # a stage begins where the one before it ended
+        assert by_stage[k][0] == pytest.approx(by_stage[k - 1][-1], rel=1e-6) and by_stage[k][-1] <= by_stage[k][0]
+    assert [(r.stage, r.n) for r in held_out.orderBy("stage").collect()] == [(k, table.where(held).count()) for k in (1, 2, 3)]
+    assert [(f.region, f.model is None) for f in fits] == [("r", False), ("single", True)]

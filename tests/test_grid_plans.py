@@ -4,6 +4,8 @@ import datetime as dt
 import os
 import tempfile
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from firnline.operators import grid as G
@@ -48,3 +50,22 @@ def test_balanced_write_gives_few_files_per_partition(spark):
     files = [f for d, _, fs in os.walk(f"{root}/t") for f in fs if f.endswith(".parquet")]
     assert len(files) <= 2 * 40
     assert store.read_stored(spark, f"{root}/t").count() == 4000
+
+
+@pytest.mark.parametrize("n", [1, 10, 50, 1000])
+def test_rolling_mean_equals_a_window_over_all_slots(spark, n):
+    rng = np.random.default_rng(n)
+    start, slots = dt.datetime(2015, 1, 1), 400
+    times = [start + i * dt.timedelta(minutes=10) for i in range(slots)]
+    series = {"HS": [float(v) if rng.random() < .2 else None for v in rng.normal(size=slots)], "hs": [None] * slots}
+    rows = [("r", name, t, "1", v) for name, values in series.items() for t, v in zip(times, values)
+            if v is not None or rng.random() < .3]
+    grid = G.Grid(spark.createDataFrame([("r", name, "1") for name in series], "region string, metric string, station_id string"),
+                  spark.createDataFrame(rows, "region string, metric string, ts timestamp_ntz, station_id string, value double"),
+                  times[0], times[-1])
+    got = {(r.metric, r.ts): r.rolling_mean for r in G.rolling_mean(grid, n).collect()}
+    assert len(got) == 2 * slots == G.rolling_mean(grid, n).count()
+    for name, values in series.items():
+        for i, t in enumerate(times):
+            inside = [v for v in values[max(0, i - n + 1):i + 1] if v is not None]
+            assert got[name, t] == (pytest.approx(np.mean(inside), abs=1e-9) if inside else None)
