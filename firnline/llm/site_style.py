@@ -9,6 +9,9 @@ and the like. Copies of an article count once, and an article itself is never cu
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import blake2b
 from html.parser import HTMLParser
 
@@ -27,16 +30,26 @@ SELF_CLOSING = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
                 "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 UNREAD = frozenset("head script style noscript template svg math iframe object canvas audio video title".split())
 HEAD = frozenset("base link meta title style script noscript template".split())
+# Elements within a line whose text is not read. The line goes on after them.
+ASIDE_INLINE = frozenset("script style noscript template svg math iframe object canvas audio video button select "
+                         "textarea".split())
 ASIDE = frozenset("nav footer aside menu button select textarea dialog".split())
 ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies "
     "disqus footer masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo "
-    "promotion related search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
-COMMENTS = frozenset(["comment", "comments", "disqus"])
-# Class names that tell the layout or state of a page, not what the element holds.
-STATE = re.compile(r"(?<!\S)(?:(?:has|with|without|no)[-_]\S*|\S*[-_](?:open|closed|enabled|disabled))(?!\S)")
+    "promotion related replies respond search share sharing sidebar social sponsor sponsored subscribe toolbar "
+    "widget".split())
+COMMENTS = frozenset("comment comments disqus replies respond".split())
+ADVERTS = frozenset("ad ads advert adverts advertisement advertising promo promotion sponsor sponsored".split())
+HEADERS = re.compile(r"(?<!\S)(?:site[-_])?header(?!\S)")
+# Class names that tell the layout or state of a page, or the subjects of an article, not what the element holds.
+STATE = re.compile(r"(?<!\S)(?:(?:has|with|without|no|category|tag)[-_]\S*|\S*[-_](?:open|closed|enabled|disabled))"
+                   r"(?!\S)")
 MAIN = frozenset(["article", "main"])
 
+# Elements nested deeper, as where end tags are missing, count as siblings; browsers have such a limit too.
+DEEPEST = 128
+
 # What an element says about the text in it. A form, or a named aside around an article, may
 # also wrap the whole page.
 TEXT, WRAPPED, NAMED_ASIDE, FIRM_ASIDE = range(4)
@@ -80,10 +93,15 @@ class Page(HTMLParser):
                                self.open[-1][2] if self.open else TEXT, text))
 
     def pop(self, depth: int) -> None:
-        self.flush()
-        self.unread -= sum(tag in UNREAD for tag, *_ in self.open[depth:])
+        if not self.within_line(depth):
+            self.flush()
+        self.unread -= sum(tag in UNREAD or style == "" for tag, style, _ in self.open[depth:])
         del self.open[depth:]
 
+    def within_line(self, depth: int) -> bool:
+        """Whether the open element at ``depth`` is or lies in one that is left out within a line."""
+        return self.unread > 0 and any(style == "" for _, style, _ in self.open[:depth + 1])
+
     def end_head(self, tag: str = "") -> None:
         """Close a head whose end tag is left out, as text, ``body`` or another ``tag`` of the body begins."""
         if tag == "body":
@@ -93,6 +111,14 @@ class Page(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.end_head(tag)
+        named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
+        names = set(re.split(r"[^a-z]+", STATE.sub("", named))) if named else set()
+        advert = tag in INLINE and not ADVERTS.isdisjoint(names)
+        if (tag in ASIDE_INLINE or advert or self.within_line(len(self.open))) and tag not in VOID:
+            if self.open and self.open[-1][0] != "head":
+                self.open.append((tag, "", self.open[-1][2]))
+                self.unread += 1
+                return
         if tag in INLINE:
             if tag in ("br", "img"):
                 self.text.append(" ")
@@ -104,17 +130,18 @@ class Page(HTMLParser):
                 self.pop(len(self.open) - 1)
         if tag in VOID:
             return
-        named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
         in_main = any(t in MAIN for t, *_ in self.open)
         kind = self.open[-1][2] if self.open else TEXT
-        if tag in ASIDE or tag == "header" and not in_main:
+        if tag in ASIDE or (tag == "header" or HEADERS.search(named)) and not in_main:
             kind = FIRM_ASIDE
         elif tag in MAIN:
             kind = min(kind, WRAPPED) if kind < FIRM_ASIDE else kind
         elif tag not in ("html", "body"):
-            names = ASIDE_NAMES.intersection(re.split(r"[^a-z]+", STATE.sub("", named))) if named else ()
+            names &= ASIDE_NAMES
             own = NAMED_ASIDE if names else WRAPPED if tag == "form" else TEXT
             kind = max(kind, own if COMMENTS.isdisjoint(names) else FIRM_ASIDE)
+        if len(self.open) == DEEPEST:
+            self.pop(DEEPEST - 1)
         style = "-".join([tag, *re.findall("[a-z0-9_]+", named)])
         self.open.append((tag, style, kind))
         self.unread += tag in UNREAD
@@ -136,38 +163,53 @@ def _digest(parts: list[bytes]) -> bytes:
     return blake2b(b"".join(parts), digest_size=8).digest()
 
 
+@lru_cache(maxsize=4096)  # most blocks of a page share their path with others
 def article_depth(path: tuple[str, ...]) -> int:
     """Steps of a style path down to its article, or else main, element; 0 if it has neither."""
     tags = [style.partition("-")[0] for style in path]
     return next((tags.index(tag) + 1 for tag in ("article", "main") if tag in tags), 0)
 
 
+def _number(parts: list[bytes]) -> int:
+    return int.from_bytes(_digest(parts), "big", signed=True)
+
+
+class Branch:
+    """A style path of a page: digests of what lies below it, in the order of the page."""
+
+    def __init__(self):
+        self.below: dict[str, Branch] = defaultdict(Branch)
+        self.layout: list[bytes] = []
+        self.content: list[bytes] = []
+
+    def rows(self, path: tuple[str, ...], contents: list[int]) -> Iterator[dict]:
+        """All branches below; ``contents`` numbers the content of the page and of each step of ``path``."""
+        for style, branch in self.below.items():
+            below, numbers = (*path, style), [*contents, _number(branch.content)]
+            depth = article_depth(below)
+            yield {"style": "/".join(below), "source": numbers[depth if depth < len(below) else 0],
+                   "layout": _number(branch.layout), "content": numbers[-1]}
+            yield from branch.rows(below, numbers)
+
+
 def branches(html: bytes) -> tuple[list[dict]]:
     """Each style path of a page with digests of the layout and of the text below it.
 
     ``source`` is a digest of the text of the article around the branch, or of the page if there
     is none; asides are left out everywhere, as they change between copies of an article.
     """
-    below: dict[tuple[str, ...], tuple[list[bytes], list[bytes]]] = {(): ([], [])}
+    page = Branch()
     for path, aside, text in Page(html.decode()).blocks:
         if aside:
             continue
         shown = _digest([text.encode()])
-        below[()][1].append(shown)
-        for depth in range(1, len(path) + 1):
-            layout, content = below.setdefault(path[:depth], ([], []))
-            layout.append("/".join(path[depth:depth + 1]).encode() + b" ")
-            content.append(shown)
-    number = lambda parts: int.from_bytes(_digest(parts), "big", signed=True)
-    layouts = {path: number(layout) for path, (layout, _) in below.items()}
-    contents = {path: number(content) for path, (_, content) in below.items()}
-
-    def source(path: tuple[str, ...]) -> int:
-        depth = article_depth(path)
-        return contents[path[:depth] if depth < len(path) else ()]
-
-    return ([{"style": "/".join(path), "source": source(path), "layout": layouts[path], "content": contents[path]}
-             for path in below if path],)
+        branch = page
+        branch.content.append(shown)
+        for style, next_style in zip(path, [*path[1:], ""]):
+            branch = branch.below[style]
+            branch.layout.append(next_style.encode() + b" ")
+            branch.content.append(shown)
+    return ([*page.rows((), [_number(page.content)])],)
 
 
 def unimportant_branches(pages: DataFrame, host: str, html: str) -> DataFrame:
@@ -202,7 +244,7 @@ def main_text(html: str, cut: list[str]) -> str:
     page = Page(html)
     cut_paths = {tuple(style.split("/")) for style in cut}
     within = [(path, text) for path, aside, text in page.blocks if not aside
-              and not any(path[:depth] in cut_paths for depth in range(article_depth(path) + 1, len(path) + 1))]
+              and not (cut_paths and any(path[:depth] in cut_paths for depth in range(article_depth(path) + 1, len(path) + 1)))]
     marked = [text for path, text in within if any(style.partition("-")[0] in MAIN for style in path)]
     return "\n\n".join(marked or [text for _, text in within])
 

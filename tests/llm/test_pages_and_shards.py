@@ -63,11 +63,27 @@ def test_copies_of_an_article_are_no_boilerplate(spark):
     ('<head><title>T</title><body><p>text', "text"),
     ('<head><title>T</title><meta name="x"><p>text', "text"),
     ('<head><title>T</title>text', "text"),
+    ('<body><div class="post category-social tag-search"><p>text</div>', "text"),
+    ('<body><p>one <script>var x = "<p>";</script>two <svg><g><text>x</text></g></svg>and <button>Buy</button>three</p>',
+     "one two and three"),
+    ('<body><p>one <noscript><p>no</p><div>no</div></noscript>two<p>three', "one two\n\nthree"),
+    ('<body><p>one <button>open<p>two</p></div></body>', "one"),
+    ('<body><div class="header">Site</div><p>text', "text"),
+    ('<body><article><div class="header">Title</div><p>text</article>', "Title\n\ntext"),
+    ('<body><article><p>text</p><div id="respond">Write</div><ol class="replies"><li>Reader</ol></article>', "text"),
+    ('<body><p>some <span class="ad">Buy <span>now</span>!</span>text <span class="note">here</span>', "some text here"),
+    ('<body><script>x</script><p>text', "text"),
 ])
 def test_elements_around_an_article(html, text):
     assert site_style.main_text("<!DOCTYPE html><html>" + html, []) == text
 
 
+def test_unclosed_elements_keep_their_text():
+    html = "<body>" + "".join(f"<div>text {i}" for i in range(20_000))
+    assert site_style.main_text(html, []) == "\n\n".join(f"text {i}" for i in range(20_000))
+    assert len(site_style.branches(html.encode())[0]) == site_style.DEEPEST
+
+
 @pytest.mark.parametrize("copies,cell_rows", [(0, 2_000_000), (500, 2_000_000), (500, 20)])
 def test_shards(spark, monkeypatch, copies, cell_rows):
     monkeypatch.setattr(shards, "CELL_ROWS", cell_rows)
