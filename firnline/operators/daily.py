@@ -50,17 +50,17 @@ def daily_values(readings: DataFrame, agg: str = "mean") -> DataFrame:
                     F.min("day").over(region).alias("first"), F.max("day").over(region).alias("last")))
 
 
-def before(daily: DataFrame, day: dt.date) -> DataFrame:
+def before(daily: DataFrame, day: dt.date | Column) -> DataFrame:
     """Daily values as they were known when ``day`` began."""
     region = Window.partitionBy("region")
     return (daily.where(F.col("day") < F.lit(day)).withColumn("last", F.max("day").over(region)))
 
 
-def _split(day: Column, cutoff: dt.date | None) -> Column:
+def _split(day: Column, cutoff: dt.date | Column | None) -> Column:
     return F.lit("all") if cutoff is None else split_by_day(day, cutoff)
 
 
-def missing_metrics(daily: DataFrame, metrics: Sequence[str], cutoff: dt.date | None) -> DataFrame:
+def missing_metrics(daily: DataFrame, metrics: Sequence[str], cutoff: dt.date | Column | None) -> DataFrame:
     """``(region, reason)`` for regions that lack any value of one of ``metrics`` in a table."""
     splits = ["all"] if cutoff is None else ["train", "test"]
     wanted = (daily.select("region").distinct()
@@ -82,25 +82,27 @@ def common_to_splits(daily: DataFrame, cutoff: dt.date) -> DataFrame:
 TABLE = "region string, split string, day date, weather array<double>"
 
 
-def day_tables(daily: DataFrame, metrics: Sequence[str] | None, cutoff: dt.date | None,
+def day_tables(daily: DataFrame, metrics: Sequence[str] | None, cutoff: dt.date | Column | None,
                empty: float | None = None, ahead: int = 0, k: int = KNN_NEIGHBOURS) -> DataFrame:
     """``(region, split, day, weather)``: every day of every table with its scaled metrics.
 
     ``metrics`` gives their order; None takes all that the region has in ``daily``, by name. An empty
     cell takes the mean of the ``k`` most similar days, or the value ``empty``. Then each metric gets
     mean 0 and population deviation 1; one that never varies is 0. ``ahead`` more days follow without
-    weather.
+    weather. The cutoff may be an expression of ``region``.
     """
-    rows = daily.select("region", _split(F.col("day"), cutoff).alias("split"), "metric", "day", "value", "first", "last")
+    first, last = F.col("first"), F.col("last")
+    if cutoff is not None:
+        train = F.col("day") < F.lit(cutoff)
+        first, last = (F.when(train, first).otherwise(F.greatest(first, F.lit(cutoff))),
+                       F.when(train, F.least(last, F.date_sub(F.lit(cutoff), 1))).otherwise(last))
+    rows = daily.select("region", _split(F.col("day"), cutoff).alias("split"), "metric", "day", "value",
+                        first.alias("first"), last.alias("last"))
     if metrics is not None:
         rows = rows.where(F.col("metric").isin(list(metrics)))
 
     def fill_and_scale(rows: pd.DataFrame) -> pd.DataFrame:
         split, first, last = rows["split"].iloc[0], rows["first"].iloc[0], rows["last"].iloc[0]
-        if split == "train":
-            last = min(last, cutoff - dt.timedelta(days=1))
-        elif split == "test":
-            first = max(first, cutoff)
         names = list(metrics) if metrics is not None else sorted(rows["metric"].unique())
         x = np.full(((last - first).days + 1, len(names)), np.nan if empty is None else empty)
         at = [(day - first).days for day in rows["day"]], [names.index(name) for name in rows["metric"]]

@@ -44,7 +44,7 @@ def core_daily(spark: SparkSession, folder: str, agg: str = "mean", regions: Seq
 
 
 def design(daily: DataFrame, labels: DataFrame, metrics: Sequence[str] = MODELLED_METRICS, lags: Iterable[int] = LAGS,
-           cutoff: dt.date = CUTOFF, lagged_level: bool = True, empty: float | None = None) -> tuple[DataFrame, DataFrame]:
+           cutoff: dt.date | Column = CUTOFF, lagged_level: bool = True, empty: float | None = None) -> tuple[DataFrame, DataFrame]:
     """Rated days with the features of the days before them, and ``(region, reason)`` for the regions
     that are left out because they lack a metric on one side of the cutoff."""
     refused = D.missing_metrics(daily, metrics, cutoff)
@@ -260,16 +260,14 @@ def backtest(daily: DataFrame, labels: DataFrame) -> DataFrame:
     read and rated before it began; nothing after it is looked at.
     """
     first, last = daily.agg(F.min("day"), F.max("day")).first()
-    winters = range(first.year, last.year + 1) if first else ()
-    seasons = []
-    for winter in winters:
-        start = dt.date(winter, 8, 1)
-        rows, refused = design(D.before(daily, start.replace(year=winter + 1)), labels, cutoff=start)
-        seasons.append(rows.withColumn("region", _part(F.lit(winter))))
-    if not seasons:
-        return daily.sparkSession.createDataFrame(
-            [], "region string, winter int, n_train long, n_test long, accuracy double, repeat_accuracy double")
-    rows = reduce(DataFrame.unionByName, seasons)
+    years = F.sequence(F.lit(first.year), F.lit(last.year)) if first else F.array().cast("array<int>")
+
+    def per_winter(rows: DataFrame) -> DataFrame:
+        return rows.select("*", F.explode(years).alias("winter")).withColumn("region", _part(F.col("winter")))
+
+    august = lambda year: F.make_date(year, F.lit(8), F.lit(1))
+    known = D.before(per_winter(daily), august(F.col("winter") + 1)).drop("winter")
+    rows, _ = design(known, per_winter(labels), cutoff=august(F.substring_index("region", "/", -1).cast("int")))
     both = F.count_distinct("split").alias("splits")
     rows = cut_lineage(rows.join(rows.groupBy("region").agg(both).where("splits = 2"), "region", "left_semi"))
     test = F.col("split") == "test"
