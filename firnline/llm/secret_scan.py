@@ -12,10 +12,12 @@ import math
 import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firnline.llm.scratch import stored
 from firnline.llm.texts import lower_ascii, per_text
 
 # Kinds in the order in which spans with the same start are listed, with the shortest match
@@ -38,10 +40,12 @@ CANDIDATE = re.compile(rb"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}(?![A-Za-z0-
 MERGE_RISK = 0.05
 MARGIN = 1.0
 
-# Examples are read from about this much text, and at most so many of a kind are learned from.
+# Examples are read from about this much text, and about so many of a kind are learned from.
 SAMPLE_BYTES = 64 << 20
 EXAMPLES = 1000
-EXAMPLE_CHARS = 128
+
+# Longer examples are learned from in pieces of this length, which bounds the prefix tree.
+PIECE_BYTES = 128
 
 
 def find_fixed(text: bytes) -> list[tuple[int, int, int]]:
@@ -166,38 +170,41 @@ class Formats:
         return sorted(fixed + more)
 
 
-def _examples(text: bytes) -> tuple[list[str], list[bytes], list[bytes]]:
-    """Kinds and values of the credentials in a text, and other long strings with digits."""
+def _examples(text: bytes) -> tuple[list[dict]]:
+    """The different credentials in a text by kind, and its other strings of 8 or more characters as
+    kind ''; in pieces, if they are long."""
     fixed = find_fixed(text)
-    names, kinds, values = list(KINDS), [], []
+    names, found, rest, read = list(KINDS), set(), [], 0
     for start, number, end in fixed:
         pattern, group, _ = KINDS[names[number]]
-        kinds.append(names[number])
-        values.append(pattern.match(text, start, end)[group])
-    others = [w for w in re.findall(rb"[A-Za-z0-9+/_=-]{8,}", text)
-              if not any(w in text[start:end] for start, _, end in fixed)]
-    return kinds, values, others[:20]
+        found.add((names[number], pattern.match(text, start, end)[group]))
+        rest.append(text[read:start])
+        read = max(read, end)
+    others = set(re.findall(rb"[A-Za-z0-9+/_=-]{8,}", b" ".join([*rest, text[read:]])))
+    found.update(("", value) for value in others.difference(value for _, value in found))
+    return ([{"kind": kind, "value": value[at:at + PIECE_BYTES]}
+             for kind, value in sorted(found) for at in range(0, len(value), PIECE_BYTES)],)
 
 
 def learn_formats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Formats:
     """Formats of the credentials that the fixed patterns label in a sample of ``docs``.
 
-    The sample is taken by a hash of the key and holds about :data:`SAMPLE_BYTES` of text; of
-    each kind the first :data:`EXAMPLES` distinct values by hash are learned from.
+    The sample is taken by a hash of the key and holds about :data:`SAMPLE_BYTES` of text. Of the
+    different examples of each kind, and of ordinary strings, about :data:`EXAMPLES` are learned
+    from (all, if there are fewer), taken by their own hash.
     """
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    share = min(1.0, SAMPLE_BYTES / max(size, 1))
-    sample = docs.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(share * 1_000_000))
-    read = per_text("kinds array<string>, texts array<binary>, others array<binary>", lambda: _examples)
-    found = sample.select(read(F.col(text)).alias("f"))
-    labelled = found.select(F.explode(F.arrays_zip("f.kinds", "f.texts")).alias("e")).select("e.*")
-    others = found.select(F.lit("").alias("kinds"), F.explode("f.others").alias("texts"))
-    first = Window.partitionBy("kinds").orderBy(F.xxhash64("texts"), "texts")
-    rows = (labelled.union(others).where(F.octet_length("texts") <= EXAMPLE_CHARS).distinct()
-            .withColumn("place", F.row_number().over(first)).where(F.col("place") <= EXAMPLES))
+    part = F.lit(1_000_000)
+    sample = docs.where(F.pmod(F.xxhash64(key), part) < int(min(1.0, SAMPLE_BYTES / max(size, 1)) * 1_000_000))
+    read = per_text("found array<struct<kind: string, value: binary>>", lambda: _examples)
+    rows = stored(sample.select(F.explode(read(F.col(text)).getField("found")).alias("e")).select("e.*").distinct(),
+                  "examples")
+    sizes = {row["kind"]: row["count"] for row in rows.groupBy("kind").count().collect()}
+    chosen = [(F.col("kind") == kind) & (F.pmod(F.xxhash64("value"), part) < int(min(1.0, EXAMPLES / n) * 1_000_000))
+              for kind, n in sizes.items()]
     examples: dict[str, list[bytes]] = defaultdict(list)
-    for row in rows.orderBy("kinds", "place").collect():
-        examples[row.kinds].append(bytes(row.texts))
+    for row in rows.where(reduce(Column.__or__, chosen, F.lit(False))).orderBy("kind", "value").collect():
+        examples[row["kind"]].append(bytes(row["value"]))
     ordinary = examples.pop("", [])
     return Formats(examples, ordinary)
 
