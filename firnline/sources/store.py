@@ -71,16 +71,18 @@ def read_slices(spark: SparkSession, path: str, slice_by: str, only: Sequence[st
 
 
 def upsert(spark: SparkSession, updates: DataFrame, path: str, slice_by: str, partition_by: Sequence[str],
-           resolve: Callable[[DataFrame], DataFrame]) -> None:
+           resolve: Callable[[DataFrame], DataFrame], touched: Sequence[str] | None = None) -> None:
     """Merge ``updates`` into the table at ``path``.
 
     ``resolve`` turns a union of stored and new rows into one row per key (for readings: latest
     load wins). Rows with the same key must have the same value of ``slice_by`` (a month: few
     values, as text); only slices that the updates touch are read and written anew, whole, so a
-    row may move between the partitions of its slice.
+    row may move between the partitions of its slice. ``touched`` lists the slices of the updates, if
+    they are known; else the updates are worked out once more to find them.
     """
     updates.limit(0).write.mode("ignore").parquet(f"{path}/columns")
-    touched = [r[0] for r in updates.select(slice_by).distinct().collect()]
+    if touched is None:
+        touched = [r[0] for r in updates.select(slice_by).distinct().collect()]
     if not touched:
         return
     versions = _versions(spark, path)

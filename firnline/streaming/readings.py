@@ -22,6 +22,10 @@ from firnline.sources.store import read_slices, upsert
 DAILY_KEY = ("station_id", "metric", "day")
 DAILY_SLICE = "day_month"
 
+# Parquet bytes of a micro-batch at most. Every batch rewrites the months that it touches, so many
+# small ones would write the same months again and again.
+BATCH_BYTES = 1 << 30
+
 
 def daily_station_stats(readings: DataFrame) -> DataFrame:
     """Per station, metric and day of the merged readings: slots, non-null values, mean, min,
@@ -59,16 +63,17 @@ def apply_batch(batch: DataFrame, batch_id: int, stations: DataFrame, readings_p
     fresh = (daily_station_stats(current)
              .withColumn("computed_at", F.lit(batch_id).cast("long"))
              .withColumn("day_month", month_of(F.col("day"))))
-    upsert(spark, fresh, daily_path, DAILY_SLICE, (), _replace_daily)
+    upsert(spark, fresh, daily_path, DAILY_SLICE, (), _replace_daily, months)
 
 
 def ingest(spark: SparkSession, landing: str, schema, stations: DataFrame, readings_path: str,
-           checkpoint: str, daily_path: str | None = None, files_per_batch: int = 1,
+           checkpoint: str, daily_path: str | None = None, bytes_per_batch: int = BATCH_BYTES,
            run_until_idle: bool = True):
-    """Start the ingestion stream over ``landing``. With ``run_until_idle`` every file present
+    """Start the ingestion stream over ``landing``. A micro-batch takes as many of the waiting files as
+    ``bytes_per_batch`` allows (one at least), however small they are. With ``run_until_idle`` every file present
     is processed (``availableNow``) and the call returns when done; otherwise the running query
     is returned."""
-    source = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    source = (spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
               .parquet(landing).select(*READING_COLUMNS))
     writer = (source.writeStream
               .foreachBatch(lambda df, bid: apply_batch(df, bid, stations, readings_path, daily_path))

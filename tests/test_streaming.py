@@ -1,6 +1,8 @@
 """Stored readings: batch upserts and the restartable stream reach the one-shot merge."""
 
 import datetime as dt
+import glob
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -79,3 +81,15 @@ def test_stream_restart_gives_the_merge(spark):
     assert (hs.n_slots, hs.n_values, hs.mean) == (2, 1, 11.5)
     assert hs.last_loaded_at == dt.datetime(2014, 3, 1)
     assert days[("00000002", "LT", dt.date(2011, 5, 1))].n_values == 1
+
+
+def test_many_small_files_are_merged_at_once(spark):
+    root = tempfile.mkdtemp(prefix="firnline-small-files-")
+    rows, stations = _records(), _stations(spark)
+    records = spark.createDataFrame(rows, SCHEMA)
+    records.repartition(len(rows), "reading_id", "ts").write.option("maxRecordsPerFile", 1).parquet(f"{root}/landing")
+    R.ingest(spark, f"{root}/landing", records.schema, stations, f"{root}/readings", f"{root}/checkpoint")
+    assert len(glob.glob(f"{root}/landing/*.parquet")) >= len(rows)
+    assert [os.path.basename(p) for p in glob.glob(f"{root}/checkpoint/commits/*")] == ["0"]
+    assert sorted(map(str, read_readings(spark, f"{root}/readings").collect())) == sorted(
+        map(str, merge_readings(records, stations).collect()))
