@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from firnline.operators import models as M
 from firnline.operators.features import features_array
 
 ELIMINATORS = ("forest", "logistic")
-RFE_THREADS = 8
+RFE_THREADS = 12
 
 
 def _weakest(model, kind: str, n_features: int) -> int:
@@ -29,24 +30,27 @@ def _weakest(model, kind: str, n_features: int) -> int:
     return min(range(n_features), key=lambda j: (scores[j], j))
 
 
-def _eliminate(train: DataFrame, names: list[str], labels: list[int], kind: str,
+def _eliminate(train: DataFrame, names: list[str], labels: list[int], n_rows: int, kind: str,
                top_n: int) -> list[tuple[str, int]]:
-    remaining = list(names)
+    remaining = list(range(len(names)))
     dropped: list[str] = []
     idx = F.array_position(F.array(*[F.lit(v) for v in labels]), F.col("label")) - 1
     # one region's training days (bounded by the calendar) are refitted once per eliminated
-    # feature, so they are kept in executor memory for the loop instead of re-read each time
-    base = train.withColumn("label_idx", idx.cast("double")).persist(StorageLevel.MEMORY_AND_DISK)
+    # feature, so they are kept in executor memory for the loop instead of re-read each time. A
+    # refit runs dozens of jobs, so the rows lie in as few tasks as their number asks for,
+    # however many the table was built in.
+    base = (train.select(idx.cast("double").alias("label_idx"), array_to_vector(features_array(names)).alias("every"))
+            .coalesce(-(-n_rows // M.TASK_ROWS)).persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        n_rows = base.count()
         build = M.random_forest(100, 4) if kind == "forest" else M.logistic(1.0)
         while len(remaining) > top_n:
-            data = base.select("label_idx", array_to_vector(features_array(remaining)).alias("features"))
-            model = build(n_rows, len(labels)).fit(data)
-            dropped.append(remaining.pop(_weakest(model, kind, len(remaining))))
+            # slicing a ready vector keeps the plan the same, so that Spark compiles it only once
+            data = VectorSlicer(inputCol="every", outputCol="features", indices=remaining).transform(base)
+            model = build(n_rows, len(labels)).fit(data.select("label_idx", "features"))
+            dropped.append(names[remaining.pop(_weakest(model, kind, len(remaining)))])
     finally:
         base.unpersist()
-    ranks = [(name, 1) for name in remaining]
+    ranks = [(names[i], 1) for i in remaining]
     ranks += [(name, len(dropped) - i + 1) for i, name in enumerate(dropped)]
     return ranks
 
@@ -62,14 +66,15 @@ def rfe_ranking(train: DataFrame, feature_cols: Sequence[str], top_n: int = 10,
     """
     names = list(feature_cols)
     spark = train.sparkSession
-    vocab = train.groupBy("region").agg(F.sort_array(F.collect_set("label")).alias("labels")).collect()
-    jobs = [(r["region"], [int(v) for v in r["labels"]], kind) for r in vocab if len(r["labels"]) > 1
+    vocab = train.groupBy("region").agg(F.sort_array(F.collect_set("label")).alias("labels"),
+                                        F.count("*").alias("n")).collect()
+    jobs = [(r["region"], [int(v) for v in r["labels"]], r["n"], kind) for r in vocab if len(r["labels"]) > 1
             for kind in eliminators]
 
     def run(job):
-        region, labels, kind = job
+        region, labels, n_rows, kind = job
         rows = train.where(F.col("region") == region)
-        return [(region, kind, name, rank) for name, rank in _eliminate(rows, names, labels, kind, top_n)]
+        return [(region, kind, name, rank) for name, rank in _eliminate(rows, names, labels, n_rows, kind, top_n)]
 
     # every (region, model) sequence is independent; they run side by side, each refit a small
     # Spark job, so the sequences rather than the fits set the wall time

@@ -5,6 +5,7 @@ import datetime as dt
 import math
 import tempfile
 from statistics import NormalDist
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -324,3 +325,24 @@ def test_network_trains_on_from_its_last_weights(spark):
         assert by_stage[k][0] == pytest.approx(by_stage[k - 1][-1], rel=1e-6) and by_stage[k][-1] <= by_stage[k][0]
     assert [(r.stage, r.n) for r in held_out.orderBy("stage").collect()] == [(k, table.where(held).count()) for k in (1, 2, 3)]
     assert [(f.region, f.model is None) for f in fits] == [("r", False), ("single", True)]
+
+
+def test_elimination_refits_a_small_table_in_one_task(spark, monkeypatch):
+    names = [f"x{i}" for i in range(5)]
+    rows = spark.range(60).repartition(24).select(
+        F.lit("allgaeu").alias("region"), (F.col("id") % 2).cast("int").alias("label"),
+        *[(F.col("id") * i % 7).cast("double").alias(name) for i, name in enumerate(names)])
+    tasks = []
+
+    class FirstIsWeakest:
+        def fit(self, data):
+            tasks.append(data.rdd.getNumPartitions())
+            return SimpleNamespace(featureImportances=np.arange(len(data.first()["features"])).view(Importances))
+
+    class Importances(np.ndarray):
+        toArray = np.ndarray.copy
+
+    monkeypatch.setattr(M, "random_forest", lambda *_: lambda n, k: FirstIsWeakest())
+    ranks = {r.feature: r["rank"] for r in R.rfe_ranking(rows, names, 2, ["forest"]).collect()}
+    assert ranks == {"x0": 4, "x1": 3, "x2": 2, "x3": 1, "x4": 1}
+    assert tasks == [1, 1, 1]
