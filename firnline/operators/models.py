@@ -84,6 +84,14 @@ def gaussian_nb_predict(rows: DataFrame, params: DataFrame, feature_cols: Sequen
 
 # --- MLlib fits per region --------------------------------------------------------------------
 
+def packed(rows: DataFrame) -> DataFrame:
+    """Stored ``rows`` in as few tasks as their number asks for, however many they were written by.
+
+    Every fit and every prediction reads the table again, one region at a time, so many nearly empty
+    partitions would cost far more than the rows in them."""
+    return rows.coalesce(max(1, -(-rows.count() // TASK_ROWS)))
+
+
 @dataclass
 class RegionFit:
     region: str

@@ -166,10 +166,10 @@ def folds_as_regions(rows: DataFrame, oversample: bool, folds: int = E.FOLDS) ->
         _part(F.col("held_out")).alias("region"), "day", "label", "features",
         F.when(F.col("fold") + 1 == F.col("held_out"), "test").otherwise("train").alias("split")))
     if not oversample:
-        return parts
+        return M.packed(parts)
     more, few = oversampled(parts)
     _named(few)
-    return cut_lineage(more)
+    return M.packed(cut_lineage(more))
 
 
 def leaderboard(rows: DataFrame, oversample: bool = False, folds: int = E.FOLDS) -> DataFrame:

@@ -247,3 +247,17 @@ def test_neighbours_in_blocks_equal_brute_force(spark, monkeypatch, block_rows):
     found = neighbours.nearest_in_class(numbered, numbered, 5).collect()
     assert {(r.label, r.number, r["rank"], r.other) for r in found} == want and len(found) == len(want)
     assert all(r.features == held[r.label, r.other].features for r in found)
+
+
+def test_folds_of_a_small_table_lie_in_one_task(spark):
+    rows = spark.range(40).repartition(24).select(
+        F.lit("allgaeu").alias("region"), F.date_add(F.lit(dt.date(2012, 1, 1)), F.col("id").cast("int")).alias("day"),
+        F.lit("train").alias("split"), (F.col("id") % 2).cast("int").alias("label"),
+        F.array(F.col("id").cast("double")).alias("features"))
+    with_many = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        parts = J.folds_as_regions(rows, oversample=False)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", with_many)
+    assert parts.rdd.getNumPartitions() == 1 and parts.count() == 40 * evaluate.FOLDS
