@@ -29,7 +29,7 @@ MIN_DOCS = 3
 UNIT = 10 ** 9
 
 # Terms that a task counts, and terms of a source that it holds, before it passes on or thins them.
-TALLY_TERMS = 200_000
+TALLY_TERMS = 500_000
 HELD_TERMS = 8192
 
 # Letters and non-ASCII characters, A-Z in lower case; all else parts terms.
@@ -43,12 +43,13 @@ def terms_of(text: bytes) -> list[bytes]:
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``(lang, source, term, n, docs)``: occurrences and documents, added up over many texts."""
     tallies: dict[tuple[str, str], tuple[Counter, Counter]] = defaultdict(lambda: (Counter(), Counter()))
+    held = 0
 
     def passed_on() -> Iterator[pa.RecordBatch]:
         for (lang, source), (n, docs) in tallies.items():
             yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(n)), pa.array([source] * len(n)), pa.array(list(n)).cast(pa.string()),
-                 pa.array(list(n.values())), pa.array([docs[term] for term in n])],
+                [pa.repeat(lang, len(n)), pa.repeat(source, len(n)), pa.array(list(n), pa.binary()).cast(pa.string()),
+                 pa.array(list(n.values())), pa.array(list(docs.values()))],
                 ["lang", "source", "term", "n", "docs"])
         tallies.clear()
 
@@ -57,10 +58,13 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = terms_of(text)
             if words:
                 n, docs = tallies[lang, source]
+                held -= len(n)
                 n.update(words)
-                docs.update(set(words))
-            if sum(len(n) for n, _ in tallies.values()) > TALLY_TERMS:
+                docs.update(iter(dict.fromkeys(words)))  # in the order of their first occurrence, as in n
+                held += len(n)
+            if held > TALLY_TERMS:
                 yield from passed_on()
+                held = 0
     yield from passed_on()
 
 
@@ -197,8 +201,10 @@ def audit(docs: DataFrame, k: int = 200, text: str = "text", lang: str = "lang",
     """
     filled = docs.select(*[F.coalesce(F.col(name).cast("string"), F.lit("")).alias(alias)
                            for name, alias in ((lang, "lang"), (source, "source"), (text, "text"))])
+    # tasks add up most of their rows, so these are shuffled as they are, once for both groupings
     counted = (filled.select("lang", "source", F.col("text").cast("binary"))
                .mapInArrow(_count_terms, "lang string, source string, term string, n long, docs long")
+               .repartition("lang", "term")
                .groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
     # as many cells as the language has sources, whose pairs are all returned
     kept = stored(counted.groupBy("lang", "term").agg(

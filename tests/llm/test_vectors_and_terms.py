@@ -133,3 +133,18 @@ def test_source_divergence_equals_brute_force(spark, monkeypatch, held):
     got = [tuple(r) for r in divergence.audit(table, k=5).collect()]
     assert set(got) == brute_divergence(rows, 5) and len(got) == len(set(got))
     assert divergence.audit(table.where("false")).count() == 0
+
+
+def test_terms_of_sources_are_shuffled_once(spark, monkeypatch):
+    plans = []
+
+    def noted(df, name):
+        df.collect()
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df
+
+    monkeypatch.setattr(divergence, "stored", noted)
+    rows = [("en", source, "snow on the ridge") for source in "aabbc"]
+    divergence.audit(spark.createDataFrame(rows, "lang string, source string, text string"))
+    final = plans[0].split("Initial Plan")[0]
+    assert len(plans) == 1 and final.count("Exchange hashpartitioning") == 1
