@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.ml import Model
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier,
                                        LogisticRegression, MultilayerPerceptronClassifier,
-                                       OneVsRest, RandomForestClassifier)
+                                       OneVsRest, RandomForestClassificationModel, RandomForestClassifier)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vector
 from pyspark.sql import Column, DataFrame
@@ -204,8 +204,20 @@ def decision_tree(depth: int = 3) -> Callable[[int, int], object]:
                                                maxDepth=depth, seed=SEED)
 
 
+class ForestModel(RandomForestClassificationModel):
+    """A forest whose single trees are looked up only when asked for. Otherwise PySpark wraps each of
+    them after every fit, which takes longer than to fit a small table."""
+
+    trees = property(RandomForestClassificationModel.trees.func)
+
+
+class Forest(RandomForestClassifier):
+    def _create_model(self, java_model) -> ForestModel:
+        return ForestModel(java_model)
+
+
 def random_forest(trees: int = 100, depth: int = 4) -> Callable[[int, int], object]:
-    return lambda n, k: RandomForestClassifier(
+    return lambda n, k: Forest(
         featuresCol="features", labelCol="label_idx", numTrees=trees, maxDepth=depth,
         featureSubsetStrategy="sqrt", seed=SEED)
 

@@ -3,9 +3,11 @@ consensus of both rankings."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector
@@ -13,46 +15,68 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firnline.operators import models as M
+from firnline.operators import sparse_logistic
 from firnline.operators.features import features_array
+from firnline.session import cut_lineage
 
 ELIMINATORS = ("forest", "logistic")
-RFE_THREADS = 12
+# Regions whose forests are fitted side by side: each fit is a dozen small jobs, and more of them at
+# once fill the memory of the driver.
+RFE_THREADS = 2
+RANKS = "region string, model string, feature string, rank int"
 
 
-def _weakest(model, kind: str, n_features: int) -> int:
-    """Position of the feature with the smallest importance (forest) or the smallest largest
-    absolute coefficient over the classes (logistic)."""
-    if kind == "forest":
-        scores = list(model.featureImportances.toArray())
-    else:
-        w = model.coefficientMatrix.toArray()
-        scores = [float(abs(w[:, j]).max()) for j in range(n_features)]
-    return min(range(n_features), key=lambda j: (scores[j], j))
-
-
-def _eliminate(train: DataFrame, names: list[str], labels: list[int], n_rows: int, kind: str,
-               top_n: int) -> list[tuple[str, int]]:
+def _eliminate(names: Sequence[str], top_n: int, scores: Callable[[list[int]], np.ndarray]) -> list[tuple[str, int]]:
+    """Ranks of the features when the one with the smallest of ``scores(remaining)`` (the first of
+    several) is dropped again and again until ``top_n`` are left."""
     remaining = list(range(len(names)))
     dropped: list[str] = []
+    while len(remaining) > top_n:
+        dropped.append(names[remaining.pop(int(np.argmin(scores(remaining))))])
+    ranks = [(names[i], 1) for i in remaining]
+    return ranks + [(name, len(dropped) - i + 1) for i, name in enumerate(dropped)]
+
+
+def _forest_ranks(train: DataFrame, names: list[str], labels: list[int], n_rows: int,
+                  top_n: int) -> list[tuple[str, int]]:
+    """Elimination by the importances of MLlib forests."""
     idx = F.array_position(F.array(*[F.lit(v) for v in labels]), F.col("label")) - 1
+    # with its classes listed, MLlib need not look for them in every refit
+    classes = {"ml_attr": {"type": "nominal", "vals": [str(v) for v in labels]}}
     # one region's training days (bounded by the calendar) are refitted once per eliminated
     # feature, so they are kept in executor memory for the loop instead of re-read each time. A
-    # refit runs dozens of jobs, so the rows lie in as few tasks as their number asks for,
-    # however many the table was built in.
-    base = (train.select(idx.cast("double").alias("label_idx"), array_to_vector(features_array(names)).alias("every"))
-            .coalesce(-(-n_rows // M.TASK_ROWS)).persist(StorageLevel.MEMORY_AND_DISK))
+    # refit runs several jobs, so the rows lie in as few tasks as their number asks for,
+    # however many the table was built in, and without the plan that built them.
+    base = cut_lineage(
+        train.select(idx.cast("double").alias("label_idx"), array_to_vector(features_array(names)).alias("every"))
+        .coalesce(-(-n_rows // M.TASK_ROWS))).persist(StorageLevel.MEMORY_AND_DISK)
+    build = M.random_forest(100, 4)(n_rows, len(labels))
+
+    def importances(remaining: list[int]) -> np.ndarray:
+        # slicing a ready vector keeps the plan the same, so that Spark compiles it only once
+        data = VectorSlicer(inputCol="every", outputCol="features", indices=remaining).transform(base)
+        rows = data.select(F.col("label_idx").alias("label_idx", metadata=classes), "features")
+        return build.fit(rows).featureImportances.toArray()
+
     try:
-        build = M.random_forest(100, 4) if kind == "forest" else M.logistic(1.0)
-        while len(remaining) > top_n:
-            # slicing a ready vector keeps the plan the same, so that Spark compiles it only once
-            data = VectorSlicer(inputCol="every", outputCol="features", indices=remaining).transform(base)
-            model = build(n_rows, len(labels)).fit(data.select("label_idx", "features"))
-            dropped.append(names[remaining.pop(_weakest(model, kind, len(remaining)))])
+        return _eliminate(names, top_n, importances)
     finally:
         base.unpersist()
-    ranks = [(names[i], 1) for i in remaining]
-    ranks += [(name, len(dropped) - i + 1) for i, name in enumerate(dropped)]
-    return ranks
+
+
+def _logistic_ranks(train: DataFrame, names: list[str], top_n: int) -> DataFrame:
+    """Elimination by the largest absolute coefficient over the classes of L1 logistic models (C = 1).
+
+    A refit needs dozens of steps over one region's training days, so each region is a group whose
+    refits all run in one task.
+    """
+    def rank(rows: pd.DataFrame) -> pd.DataFrame:
+        x, (levels, label) = np.vstack(rows["x"]), np.unique(rows["label"], return_inverse=True)
+        ranks = _eliminate(names, top_n, lambda remaining: np.abs(
+            sparse_logistic.fit(x[:, remaining], label, len(levels), 1 / len(x))).max(axis=0))
+        return pd.DataFrame(ranks, columns=["feature", "rank"]).assign(region=rows["region"].iloc[0], model="logistic")
+
+    return train.select("region", "label", features_array(names).alias("x")).groupBy("region").applyInPandas(rank, RANKS)
 
 
 def rfe_ranking(train: DataFrame, feature_cols: Sequence[str], top_n: int = 10,
@@ -61,26 +85,26 @@ def rfe_ranking(train: DataFrame, feature_cols: Sequence[str], top_n: int = 10,
 
     A region whose training rows all have one label gives nothing to rank by and is left out.
 
-    Each refit is a distributed MLlib job over one region's training rows; the sequences of the
-    regions and models run concurrently from a small thread pool.
+    Logistic models are refitted within one task per region. Each forest is a distributed MLlib job
+    over one region's training rows; the regions' sequences run side by side from a small thread pool.
     """
     names = list(feature_cols)
-    spark = train.sparkSession
     vocab = train.groupBy("region").agg(F.sort_array(F.collect_set("label")).alias("labels"),
                                         F.count("*").alias("n")).collect()
-    jobs = [(r["region"], [int(v) for v in r["labels"]], r["n"], kind) for r in vocab if len(r["labels"]) > 1
-            for kind in eliminators]
-
-    def run(job):
-        region, labels, n_rows, kind = job
-        rows = train.where(F.col("region") == region)
-        return [(region, kind, name, rank) for name, rank in _eliminate(rows, names, labels, n_rows, kind, top_n)]
-
-    # every (region, model) sequence is independent; they run side by side, each refit a small
-    # Spark job, so the sequences rather than the fits set the wall time
-    with ThreadPoolExecutor(max_workers=max(1, min(len(jobs), RFE_THREADS))) as pool:
-        results = [row for part in pool.map(run, sorted(jobs)) for row in part]
-    return spark.createDataFrame(results, "region string, model string, feature string, rank int")
+    regions = {r["region"]: ([int(v) for v in r["labels"]], r["n"]) for r in vocab if len(r["labels"]) > 1}
+
+    def forest(region: str) -> list[tuple]:
+        ranks = _forest_ranks(train.where(F.col("region") == region), names, *regions[region], top_n)
+        return [(region, "forest", name, rank) for name, rank in ranks]
+
+    results = []
+    if "forest" in eliminators:
+        with ThreadPoolExecutor(max_workers=RFE_THREADS) as pool:
+            results += [row for part in pool.map(forest, sorted(regions)) for row in part]
+    if "logistic" in eliminators:
+        rows = train.where(F.col("region").isin(list(regions)))
+        results += map(tuple, _logistic_ranks(rows, names, top_n).collect())
+    return train.sparkSession.createDataFrame(results, RANKS)
 
 
 def consensus_ranking(ranks: DataFrame, top_n: int = 10) -> DataFrame:

@@ -9,6 +9,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from firnline.operators import diagnose as D
@@ -17,6 +18,7 @@ from firnline.operators import features as X
 from firnline.operators import models as M
 from firnline.operators import resample as S
 from firnline.operators import select as R
+from firnline.operators import sparse_logistic
 from firnline.operators import svm as V
 from firnline.plans import grid_jobs as GJ
 from firnline.plans import model_jobs as MJ
@@ -346,3 +348,36 @@ def test_elimination_refits_a_small_table_in_one_task(spark, monkeypatch):
     ranks = {r.feature: r["rank"] for r in R.rfe_ranking(rows, names, 2, ["forest"]).collect()}
     assert ranks == {"x0": 4, "x1": 3, "x2": 2, "x3": 1, "x4": 1}
     assert tasks == [1, 1, 1]
+
+
+def test_sparse_logistic_weights_equal_those_of_mllib(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(400, 6)) * [1, 2, 0.5, 1, 1, 0] + 1
+    label = (x[:, 0] + rng.normal(size=400) > 1).astype(int) + (x[:, 1] + rng.normal(size=400) > 3)
+    rows = spark.createDataFrame([(float(k), Vectors.dense(row)) for k, row in zip(label, x)],
+                                 ["label_idx", "features"])
+    expected = M.logistic(0.2)(400, 3).setTol(1e-12).fit(rows).coefficientMatrix.toArray()
+    got = sparse_logistic.fit(x, label, 3, 1 / (0.2 * 400))
+    assert got == pytest.approx(expected, abs=1e-4)
+    assert (got[:, 5] == 0).all() and np.abs(got).max() > 0.5
+
+
+def test_logistic_elimination_needs_few_jobs(spark):
+    rng = np.random.default_rng(4)
+    names = [f"x{i}" for i in range(8)]
+    x, weights = rng.normal(size=(900, 8)), 1.5 ** np.arange(8)
+    rows = spark.createDataFrame([(r, int(v @ weights > 0), *map(float, v)) for r in "ab" for v in x],
+                                 "region string, label int, " + ", ".join(f"{name} double" for name in names))
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = max(jobs(), default=-1)
+    ranks = {(r.region, r.feature): r["rank"] for r in R.rfe_ranking(rows, names, 2, ["logistic"]).collect()}
+    assert max(jobs()) - before < 20
+    assert ranks == {(r, name): max(7 - i, 1) for r in "ab" for i, name in enumerate(names)}
+
+
+def test_forest_trees_are_wrapped_only_when_asked_for(spark):
+    rows = spark.createDataFrame([(float(i % 2), Vectors.dense([i % 2, i % 3])) for i in range(40)],
+                                 ["label_idx", "features"])
+    model = M.random_forest(5, 2)(40, 2).fit(rows)
+    assert "trees" not in vars(model)
+    assert len(model.trees) == 5
