@@ -97,7 +97,27 @@ def test_every_target_document_is_marked(spark):
     assert domain_score.mark_targets(docs, docs.where("doc_id >= 5000")).where("target").count() == 25_000
 
 
+def test_scoring_leaves_no_counts_in_shuffle_files(spark):
+    docs = spark.createDataFrame([(i, t) for i, t, _ in made_up_documents(300, 5)], "doc_id long, text string")
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        files = disk.getAllFiles()
+        return {f.getName(): f.length() for f in map(files.apply, range(files.size())) if f.getName().endswith(".data")}
+
+    before = shuffled()
+    scores = domain_score.score(docs, domain_score.fit(docs, F.col("doc_id") % 3 == 0))
+    assert sum(size for name, size in shuffled().items() if name not in before) < 10_000
+    assert scores.where("domain.n_words > 0").count() == 300
+
+
 def test_domain_models_of_an_empty_corpus(spark):
     docs = table(spark, ["x"])
     models = domain_score.fit(docs.where("doc_id < 0"), F.lit(True))
     assert domain_score.score(docs, models).first().domain.difference == pytest.approx(0)
+
+
+def test_domain_models_of_texts_without_words(spark):
+    docs = table(spark, [None, "", " - "]).coalesce(1)
+    got = domain_score.score(docs, domain_score.fit(docs, F.lit(True))).collect()
+    assert [(r.domain.n_words, r.domain.difference) for r in got] == [(0, None)] * 3
